@@ -8,9 +8,16 @@ with a delivery parameter run for the newest delivery of the data set.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.plans import analysis, marts
+from pitwall.operators.deliveries import of_delivery
+from pitwall.operators.joins import semi_join_null_safe
+from pitwall.plans import analysis, ingest, marts, refresh
 from pitwall.plans.tables import FeedTables
+from pitwall.warehouse import Warehouse, overwrite_table
+
+# Lineage label written to ``data_source`` by the loads these jobs run.
+DATA_SOURCE = "landed"
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +96,153 @@ def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season team standings over all current race results."""
     return marts.constructor_standings(marts.current_race_results(FeedTables(spark, data_dir)))
+
+
+# -- loads into a fresh warehouse --------------------------------------------------------------
+
+def _previous(deliveries: list[str], file_date: str) -> str | None:
+    earlier = [d for d in deliveries if d < file_date]
+    return earlier[-1] if earlier else None
+
+
+def _load_newest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    feeds = FeedTables(spark, data_dir)
+    wh = Warehouse.fresh(spark, f"ingest-{feed}")
+    ingest.ingest_feed(wh, ingest.LandedSource(feeds), feed, feeds.latest(feed), DATA_SOURCE)
+    return wh.read("processed", feed)
+
+
+def ingest_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest circuits delivery into a fresh processed layer."""
+    return _load_newest(spark, data_dir, "circuits")
+
+
+def ingest_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest races delivery (start timestamps, one folder per season)."""
+    return _load_newest(spark, data_dir, "races")
+
+
+def ingest_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest constructors delivery."""
+    return _load_newest(spark, data_dir, "constructors")
+
+
+def ingest_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest drivers delivery, flattening the nested name."""
+    return _load_newest(spark, data_dir, "drivers")
+
+
+def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest results delivery, replacing the races it brings."""
+    return _load_newest(spark, data_dir, "results")
+
+
+def ingest_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest pit-stop delivery, replacing the races it brings."""
+    return _load_newest(spark, data_dir, "pit_stops")
+
+
+def ingest_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest lap-time delivery (all of its files), replacing the races it brings."""
+    return _load_newest(spark, data_dir, "lap_times")
+
+
+def ingest_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest qualifying delivery (all of its files), replacing the races it brings."""
+    return _load_newest(spark, data_dir, "qualifying")
+
+
+def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all eight feeds of the newest delivery; rows loaded per feed."""
+    feeds = FeedTables(spark, data_dir)
+    newest = feeds.deliveries()[-1]
+    wh = Warehouse.fresh(spark, "batch")
+    report = ingest.ingest_batch(wh, ingest.LandedSource(feeds), newest, DATA_SOURCE)
+    return ingest.report_frame(spark, report)
+
+
+def load_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery in date order from empty layers; the processed results at the end."""
+    feeds = FeedTables(spark, data_dir)
+    wh = Warehouse.fresh(spark, "load-all")
+    refresh.replay(wh, ingest.LandedSource(feeds), feeds.deliveries(), DATA_SOURCE, refresh=False)
+    return wh.read("processed", "results")
+
+
+def _seeded(spark: SparkSession, feeds: FeedTables, purpose: str,
+            processed: tuple[str, ...]) -> tuple[Warehouse, str]:
+    """A warehouse holding the newest results delivery loaded and every earlier one refreshed."""
+    deliveries = feeds.deliveries()
+    newest = feeds.latest("results")
+    wh = Warehouse.fresh(spark, purpose)
+    refresh.backfill_processed(wh, feeds, newest, DATA_SOURCE, tables=processed)
+    earlier = _previous(deliveries, newest)
+    if earlier is not None:
+        refresh.backfill_presentation(wh, feeds, earlier)
+    return wh, newest
+
+
+_JOIN_FEEDS = ("circuits", "races", "constructors", "drivers", "results")
+
+
+def race_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh race results for the newest results delivery; the rows it made."""
+    feeds = FeedTables(spark, data_dir)
+    wh, newest = _seeded(spark, feeds, "race-results", _JOIN_FEEDS)
+    refresh.refresh_race_results(wh, newest)
+    return of_delivery(wh.read("presentation", "race_results"), newest)
+
+
+def race_results_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole race results table from every delivery in one pass."""
+    feeds = FeedTables(spark, data_dir)
+    wh = Warehouse.fresh(spark, "race-results-rebuild")
+    overwrite_table(marts.current_race_results(feeds),
+                    wh.table("presentation", "race_results"), partition_by="race_id")
+    return wh.read("presentation", "race_results")
+
+
+def affected_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current race results in the seasons the newest results delivery touches."""
+    feeds = FeedTables(spark, data_dir)
+    newest = feeds.latest("results")
+    return marts.affected_seasons(marts.current_race_results(feeds, up_to=newest),
+                                  marts.race_results_for_delivery(feeds, newest))
+
+
+def driver_standings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute stored driver standings for the seasons the newest results delivery touches."""
+    feeds = FeedTables(spark, data_dir)
+    wh, newest = _seeded(spark, feeds, "standings-incremental", _JOIN_FEEDS)
+    refresh.refresh_race_results(wh, newest)
+    refresh.refresh_driver_standings(wh, newest)
+    return semi_join_null_safe(wh.read("presentation", "driver_standings"),
+                               refresh.touched_seasons(wh, newest), ["race_year"])
+
+
+def race_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification of the most recent race (highest race id) among current race results."""
+    current = marts.current_race_results(FeedTables(spark, data_dir))
+    pick = current.agg(F.max_by(F.struct("race_year", "race_name"), "race_id").alias("r")).first()["r"]
+    if pick is None:
+        return current.limit(0)
+    return marts.race_classification(current, pick["race_year"], pick["race_name"])
+
+
+def refresh_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the presentation layer for the newest results delivery; row counts."""
+    feeds = FeedTables(spark, data_dir)
+    wh, newest = _seeded(spark, feeds, "refresh", _JOIN_FEEDS)
+    return refresh.refresh_presentation(wh, newest)
+
+
+def process_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the newest delivery end to end on top of every earlier one; row counts."""
+    feeds = FeedTables(spark, data_dir)
+    deliveries = feeds.deliveries()
+    newest = deliveries[-1]
+    wh = Warehouse.fresh(spark, "process")
+    earlier = _previous(deliveries, newest)
+    if earlier is not None:
+        refresh.backfill(wh, feeds, earlier, DATA_SOURCE)
+    return refresh.process_delivery(wh, ingest.LandedSource(feeds), newest, DATA_SOURCE)

@@ -33,3 +33,17 @@ class FeedTables:
     def conformed(self, feed: str, file_date: str | None = None, up_to: str | None = None,
                   data_source: str | None = None) -> DataFrame:
         return conform(feed, self.raw(feed, file_date, up_to), data_source=data_source)
+
+    def deliveries(self, up_to: str | None = None) -> list[str]:
+        """Every delivery date found in any feed, ascending (one value per delivery)."""
+        from pitwall.sources.feeds import FEED_ORDER
+        dates = None
+        for name in FEED_ORDER:
+            part = self.raw(name, up_to=up_to).select("file_date")
+            dates = part if dates is None else dates.unionByName(part)
+        rows = dates.where(F.col("file_date").isNotNull()).distinct().collect()
+        return sorted(r[0] for r in rows)
+
+    def latest(self, feed: str) -> str | None:
+        """Newest delivery date of one feed."""
+        return self.raw(feed).agg(F.max("file_date")).first()[0]

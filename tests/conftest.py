@@ -7,13 +7,12 @@ from pitwall.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    conf = {"spark.driver.memory": "8g"}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        conf["spark.checkpoint.dir"] = str(tmp_path_factory.mktemp("checkpoints"))
     session = build_session("local[*]", app_name="pitwall-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "8g"})
+                            extra_conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
