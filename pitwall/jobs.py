@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.deliveries import of_delivery
+from pitwall.operators.deliveries import latest_copy, of_delivery
 from pitwall.operators.joins import semi_join_null_safe
-from pitwall.plans import analysis, ingest, marts, refresh
+from pitwall.plans import analysis, ingest, laps, marts, quality, refresh, reports
 from pitwall.plans.tables import FeedTables
-from pitwall.warehouse import Warehouse, overwrite_table
+from pitwall.sources.feeds import FEED_ORDER
+from pitwall.warehouse import Warehouse, overwrite_table, replace_partitions
 
 # Lineage label written to ``data_source`` by the loads these jobs run.
 DATA_SOURCE = "landed"
@@ -246,3 +247,180 @@ def process_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     if earlier is not None:
         refresh.backfill(wh, feeds, earlier, DATA_SOURCE)
     return refresh.process_delivery(wh, ingest.LandedSource(feeds), newest, DATA_SOURCE)
+
+
+# -- reports over current race results -------------------------------------------------------
+
+def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading driver entries of every season."""
+    return reports.season_champions(driver_standings(spark, data_dir))
+
+
+def constructor_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading teams of every season."""
+    return reports.constructor_champions(constructor_standings(spark, data_dir))
+
+
+def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner of every race with season, name, driver, team and points."""
+    return reports.race_winners(marts.current_race_results(FeedTables(spark, data_dir)))
+
+
+def driver_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career totals per driver name."""
+    return reports.driver_career_totals(marts.current_race_results(FeedTables(spark, data_dir)))
+
+
+def grid_to_finish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained from grid to finish per driver entry and season."""
+    return reports.grid_to_finish(marts.current_race_results(FeedTables(spark, data_dir)))
+
+
+def standings_after_each_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver standings after every round of every season."""
+    feeds = FeedTables(spark, data_dir)
+    return reports.standings_after_each_round(
+        marts.current_race_results(feeds), latest_copy(feeds.conformed("races")))
+
+
+def circuit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races, seasons and distinct winners per circuit."""
+    feeds = FeedTables(spark, data_dir)
+    return reports.circuit_history(feeds.raw("circuits"), feeds.raw("races"), feeds.raw("results"))
+
+
+def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head finishing record between team-mates per season and team."""
+    feeds = FeedTables(spark, data_dir)
+    return reports.teammate_head_to_head(feeds.raw("results"), feeds.raw("races"))
+
+
+# -- lap, pit-stop and qualifying analytics ----------------------------------------------------
+
+def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps and races led per driver and season."""
+    feeds = FeedTables(spark, data_dir)
+    return laps.laps_led(feeds.raw("lap_times"), feeds.raw("races"))
+
+
+def fastest_laps_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest lap of every race with every driver and lap that set it."""
+    return laps.fastest_laps_per_race(FeedTables(spark, data_dir).raw("lap_times"))
+
+
+def driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap count, mean and best lap per driver and race."""
+    return laps.driver_race_pace(FeedTables(spark, data_dir).raw("lap_times"))
+
+
+def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained and lost lap by lap per driver and race."""
+    return laps.position_changes(FeedTables(spark, data_dir).raw("lap_times"))
+
+
+def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit-stop counts and times per race."""
+    return laps.pit_stop_summary(FeedTables(spark, data_dir).raw("pit_stops"))
+
+
+def fastest_pit_stops_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three shortest pit stops of every season, ties included."""
+    feeds = FeedTables(spark, data_dir)
+    return laps.fastest_pit_stops_by_season(feeds.raw("pit_stops"), feeds.raw("races"))
+
+
+def lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile lap time per race."""
+    return laps.lap_time_quantiles(FeedTables(spark, data_dir).raw("lap_times"))
+
+
+def qualifying_best_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best valid qualifying time per entry, parsed from the session texts."""
+    return laps.qualifying_best_times(FeedTables(spark, data_dir).raw("qualifying"))
+
+
+def lap_times_by_file_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap rows of the first delivery from files named like ``lap_times_split_1*.csv``."""
+    feeds = FeedTables(spark, data_dir)
+    lap_times = feeds.raw("lap_times")
+    first = lap_times.agg(F.min("file_date")).first()[0]
+    return laps.lap_times_by_file_pattern(lap_times, first, "lap_times_split_1*.csv")
+
+
+# -- load checks and data quality --------------------------------------------------------------
+
+def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows the race results joins drop, with the first missing reference."""
+    feeds = FeedTables(spark, data_dir)
+    return quality.orphan_results(feeds.raw("results"), feeds.raw("races"), feeds.raw("circuits"),
+                                  feeds.raw("drivers"), feeds.raw("constructors"))
+
+
+def unparseable_race_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races of the latest calendar without a start timestamp, and why."""
+    return quality.unparseable_race_times(FeedTables(spark, data_dir).raw("races"))
+
+
+def race_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races whose results arrived in more than one delivery."""
+    return quality.race_redeliveries(FeedTables(spark, data_dir).raw("results"))
+
+
+def duplicate_lap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps delivered more than once within a delivery."""
+    return quality.duplicate_lap_rows(FeedTables(spark, data_dir).raw("lap_times"))
+
+
+def repeated_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows repeated within one delivery."""
+    return quality.repeated_result_rows(FeedTables(spark, data_dir).raw("results"))
+
+
+def results_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the first (history) results delivery; the quarantined rows as stored."""
+    feeds = FeedTables(spark, data_dir)
+    results = feeds.raw("results")
+    first = results.agg(F.min("file_date")).first()[0]
+    wh = Warehouse.fresh(spark, "quarantine")
+    _, quarantined = quality.split_results(feeds.raw("results", first))
+    table = wh.table("processed", "results_quarantine")
+    replace_partitions(quarantined, table, "file_date")
+    return of_delivery(spark.table(table), first).select(
+        "result_id", "race_id", "driver_id", "constructor_id", "points", "file_date", "rule")
+
+
+def driver_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver attribute changes between consecutive deliveries, and newcomers."""
+    return quality.driver_changes(FeedTables(spark, data_dir).raw("drivers"))
+
+
+def namesake_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full names shared by several driver ids in the latest drivers copy."""
+    return quality.namesake_drivers(FeedTables(spark, data_dir).raw("drivers"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races whose facts arrived after their due delivery, per feed."""
+    feeds = FeedTables(spark, data_dir)
+    facts = {name: feeds.raw(name) for name in ("results", "pit_stops", "lap_times", "qualifying")}
+    return quality.late_arrivals(feeds.raw("races"), facts, feeds.deliveries())
+
+
+def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every feed in every delivery."""
+    feeds = FeedTables(spark, data_dir)
+    return quality.feed_row_counts({name: feeds.raw(name) for name in FEED_ORDER})
+
+
+def results_rows_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed result rows per race after every delivery, with their delivery."""
+    return quality.results_rows_per_race(FeedTables(spark, data_dir).raw("results"))
+
+
+def standings_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between incrementally maintained driver standings and a full rebuild (empty)."""
+    feeds = FeedTables(spark, data_dir)
+    wh = Warehouse.fresh(spark, "rebuild-check")
+    refresh.replay_standings(wh, feeds, feeds.deliveries())
+    rebuilt = marts.driver_standings(marts.current_race_results(feeds))
+    return quality.standings_differences(wh.read("presentation", "driver_standings"), rebuilt)

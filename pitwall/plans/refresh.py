@@ -43,6 +43,11 @@ def refresh_race_results(wh: Warehouse, file_date: str,
         results, wh.read("processed", "races"), wh.read("processed", "circuits"),
         wh.read("processed", "drivers"), wh.read("processed", "constructors"),
         same_delivery=False, created_at=created_at)
+    store_race_results(wh, rows)
+
+
+def store_race_results(wh: Warehouse, rows: DataFrame) -> None:
+    """Replace the races present in ``rows`` in the presentation race results."""
     replace_partitions(rows, wh.table("presentation", "race_results"), "race_id")
 
 
@@ -143,6 +148,13 @@ def backfill(wh: Warehouse, feeds: FeedTables, up_to: str, data_source: str,
     backfill_presentation(wh, feeds, up_to, created_at=loaded_at)
 
 
+def replay_standings(wh: Warehouse, feeds: FeedTables, deliveries: list[str]) -> None:
+    """Maintain race results and driver standings delivery by delivery, as the refresh does."""
+    for file_date in sorted(deliveries):
+        store_race_results(wh, marts.race_results_for_delivery(feeds, file_date))
+        refresh_driver_standings(wh, file_date)
+
+
 def replay(wh: Warehouse, source: DeliverySource, deliveries: list[str], data_source: str,
            refresh: bool = True, loaded_at: dt.datetime | None = None) -> None:
     """Process deliveries one after another, in ascending date order."""
