@@ -50,14 +50,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date"
 
 
 def distinct_rows_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key combination, keeping an arbitrary but deterministic representative.
+    """One row per key combination, for rows that are copies of each other.
 
-    Used where rows equal in their key count once (for example a lap sent in two
-    files). Picks the smallest full row per key with a grouped ``min`` over a
-    struct, which aggregates partially before the shuffle.
+    Used where rows equal in their key count once (for example a lap sent in
+    two files). Each other column takes its smallest non-NULL value among the
+    copies, so a copy with a field lost in transit does not hide the value the
+    other copy carries. The grouped aggregate is partially computed before the
+    shuffle.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("__row"))
-    return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
+    return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in others]).select(*df.columns)

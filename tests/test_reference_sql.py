@@ -1,4 +1,10 @@
-"""Every job that has a reference statement returns the same rows as that statement."""
+"""Every job that has a reference statement returns the same rows as that statement.
+
+Runs on the regular sf0.01 data set and on the small "odd" set, whose tables
+carry nulls, repeated rows and repeated keys.
+"""
+
+import os
 
 import pytest
 
@@ -9,7 +15,9 @@ from tests.helpers import assert_same_rows
 NAMES = reference_sql.available()
 
 
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, reference_sql.statement(name), sf001)
+def test_job_matches_reference_sql(spark, data_root, data_set, name):
+    data_dir = os.path.join(data_root, data_set)
+    df = getattr(jobs, name)(spark, data_dir)
+    assert_same_rows(df, reference_sql.statement(name), data_dir)
