@@ -23,13 +23,12 @@ def of_delivery(df: DataFrame, file_date: str, column: str = "file_date") -> Dat
 def latest_copy(df: DataFrame, column: str = "file_date") -> DataFrame:
     """Rows of the most recent delivery present in ``df``.
 
-    The latest date is one aggregated value; filtering on it as a literal lets
-    the scan skip row groups of older deliveries.
+    The newest date is a scalar subquery: Spark evaluates it first and pushes
+    the resulting equality into the Parquet scan, so row groups of older
+    deliveries are skipped, all within one lazy plan.
     """
-    latest = df.agg(F.max(column)).first()[0]
-    if latest is None:
-        return df.limit(0)
-    return of_delivery(df, latest, column)
+    newest = df.select(F.max(column)).scalar()
+    return df.where(F.col(column) == newest)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date") -> DataFrame:
