@@ -34,17 +34,19 @@ def latest_copy(df: DataFrame, column: str = "file_date") -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date") -> DataFrame:
     """For every key value (NULL being one value), keep the rows of its latest delivery.
 
-    The newest delivery per key is found with a grouped ``max`` (partially
-    aggregated before the shuffle, so a key holding a large share of the rows
-    costs no more than any other), then matched back with a null-safe
+    The newest delivery per key is found with a grouped ``max`` over the
+    delivery date (a fixed-width DATE, so Spark uses a hash aggregate that is
+    partially computed before the shuffle; a key holding a large share of the
+    rows costs no more than any other), then matched back with a null-safe
     left-semi join. Spark broadcasts the per-key table only when its measured
     size allows; otherwise AQE plans a sort-merge join and splits skewed keys.
     """
     aliases = [f"__key{i}" for i in range(len(keys))]
+    delivered = F.col(column).try_cast("date")
     newest = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
-                .agg(F.max(column).alias("__newest")))
+                .agg(F.max(delivered).alias("__newest")))
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, aliases)]
-    cond.append(F.col(column) == F.col("__newest"))
+    cond.append(delivered == F.col("__newest"))
     return df.join(newest, on=cond, how="left_semi")
 
 
