@@ -117,7 +117,7 @@ def define_raw_table(spark: SparkSession, table: str, feed: str | Feed, path: st
     """
     f = feed if isinstance(feed, Feed) else feed_by_name(feed)
     options = {"path": path, **f.options}
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+    opts = ", ".join(f"'{k}' = '{v}'" for k, v in options.items())
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({f.schema_ddl}) USING {f.file_format} OPTIONS ({opts})")
 
