@@ -71,6 +71,12 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
 
+    def refresh_tables(self) -> None:
+        """Drop cached file listings of every table, after another session rewrote them."""
+        for layer in LAYERS:
+            for table in self.spark.catalog.listTables(self.database(layer)):
+                self.spark.catalog.refreshTable(self.table(layer, table.name))
+
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count() if self.exists(layer, name) else 0
 
