@@ -21,3 +21,15 @@ def test_job_matches_reference_sql(spark, data_root, data_set, name):
     data_dir = os.path.join(data_root, data_set)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(df, reference_sql.statement(name), data_dir)
+
+
+AUDITED = [n for n in reference_sql.available(audited=True) if hasattr(jobs, n)]
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", AUDITED)
+def test_time_stamped_job_matches_reference_sql(spark, data_root, data_set, name):
+    data_dir = os.path.join(data_root, data_set)
+    df = getattr(jobs, name)(spark, data_dir)
+    kept = [c for c in df.columns if c not in reference_sql.AUDIT_COLUMNS]
+    assert_same_rows(df.select(*kept), reference_sql.statement(name, audited=True), data_dir)
