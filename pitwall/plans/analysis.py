@@ -53,3 +53,22 @@ def season_trend(scored: DataFrame, by: str, min_finishes: int, top: int) -> Dat
     rows = semi_join_null_safe(scored, leaders, [by])
     return (rows.groupBy("race_year", by).agg(*_figures())
                 .orderBy(F.col("race_year").asc(), F.col("avg_points").desc()))
+
+
+def register_views(scored: DataFrame, prefix: str = "") -> list[str]:
+    """Name the scored finishes and the two all-time rankings as temporary views for SQL users.
+
+    Views: ``<prefix>calculated_race_results``, ``<prefix>ranked_drivers`` (at least 50
+    finishes) and ``<prefix>ranked_teams`` (at least 100). They are definitions only;
+    nothing runs until a query reads them.
+    """
+    views = {
+        f"{prefix}calculated_race_results": scored,
+        f"{prefix}ranked_drivers": ranked_dominance(scored, "driver_name", 50, "driver_rank",
+                                                    ordered=False),
+        f"{prefix}ranked_teams": ranked_dominance(scored, "team_name", 100, "team_rank",
+                                                  ordered=False),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

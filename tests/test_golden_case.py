@@ -65,3 +65,14 @@ def test_unparseable_start_times_give_null(spark, golden_dir):
 def test_orphans_are_reported(spark, golden_dir):
     rows = {(r.result_id, r.missing) for r in jobs.orphan_results(spark, golden_dir).collect()}
     assert rows == {(9, "circuit"), (12, "driver")}
+
+
+def test_views_answer_sql(spark, golden_dir):
+    scored = marts.scored_results_from_history(FeedTables(spark, golden_dir))
+    names = analysis.register_views(scored, prefix="golden_")
+    assert names[0] == "golden_calculated_race_results"
+    top = spark.sql("SELECT driver_name, avg(calculated_points) AS mean "
+                    "FROM golden_calculated_race_results "
+                    "GROUP BY driver_name HAVING count(*) >= 3 ORDER BY mean DESC")
+    assert [r.driver_name for r in top.collect()] == ["Ana Reyes", "Bo Lind"]
+    assert spark.sql("SELECT count(*) AS n FROM golden_ranked_teams").first().n == 0
