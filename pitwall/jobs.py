@@ -424,3 +424,19 @@ def standings_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.replay_standings(wh, feeds, feeds.deliveries())
     rebuilt = marts.driver_standings(marts.current_race_results(feeds))
     return quality.standings_differences(wh.read("presentation", "driver_standings"), rebuilt)
+
+
+# -- further reports -------------------------------------------------------------------------
+
+def constructor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts and unclassified finishes per team and season."""
+    feeds = FeedTables(spark, data_dir)
+    return reports.constructor_reliability(feeds.raw("results"), feeds.raw("races"),
+                                           feeds.raw("constructors"))
+
+
+def qualifying_to_race_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained from qualifying to finish per driver and season."""
+    feeds = FeedTables(spark, data_dir)
+    return reports.qualifying_to_race_gain(feeds.raw("qualifying"), feeds.raw("results"),
+                                           feeds.raw("races"))

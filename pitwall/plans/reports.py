@@ -143,3 +143,49 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("races"),
                  F.count_if(F.col("ord_a") < F.col("ord_b")).alias("a_ahead"),
                  F.count_if(F.col("ord_b") < F.col("ord_a")).alias("b_ahead")))
+
+
+def constructor_reliability(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Starts, unclassified finishes and their share per team and season.
+
+    Current results (per race, the latest delivery's rows), season from the
+    latest races copy and team name from the latest constructors copy. A start
+    is unclassified when it has no finishing position (retired, disqualified,
+    withdrawn, not classified or failed to qualify).
+    """
+    current = latest_per_key(results.where(F.col("raceId").isNotNull())
+                             .select("raceId", "constructorId", "position", "file_date"), ["raceId"])
+    seasons = latest_copy(races).select(F.col("raceId").alias("__race"), F.col("year").alias("race_year"))
+    teams = latest_copy(constructors).select(F.col("constructorId").alias("__team"),
+                                             F.col("name").alias("team"))
+    rows = (current.join(seasons, F.col("raceId") == F.col("__race"))
+            .join(teams, F.col("constructorId") == F.col("__team")))
+    return (rows.groupBy("race_year", F.col("constructorId").alias("constructor_id"), "team")
+            .agg(F.count(F.lit(1)).alias("starts"),
+                 F.count_if(F.col("position").isNull()).alias("unclassified"))
+            .withColumn("unclassified_share", F.col("unclassified") / F.col("starts")))
+
+
+def qualifying_to_race_gain(qualifying: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """Places gained from qualifying position to finishing position, per driver and season.
+
+    Current qualifying and results rows (per race, the latest delivery of each
+    feed) are matched on race and driver; only classified finishes with a
+    qualifying position count. A driver with several rows in one race keeps
+    their best qualifying and best finishing position.
+    """
+    quali = (latest_per_key(qualifying.select("raceId", "driverId", "position", "file_date"), ["raceId"])
+             .where(F.col("position").isNotNull() & F.col("driverId").isNotNull())
+             .groupBy("raceId", "driverId").agg(F.min("position").alias("quali_position")))
+    finish = (latest_per_key(results.where(F.col("raceId").isNotNull())
+                             .select("raceId", "driverId", "position", "file_date"), ["raceId"])
+              .where(F.col("position").isNotNull() & F.col("driverId").isNotNull())
+              .groupBy(F.col("raceId").alias("__r"), F.col("driverId").alias("__d"))
+              .agg(F.min("position").alias("finish_position")))
+    seasons = latest_copy(races).select(F.col("raceId").alias("__race"), F.col("year").alias("race_year"))
+    gain = F.col("quali_position") - F.col("finish_position")
+    return (quali.join(finish, (F.col("raceId") == F.col("__r")) & (F.col("driverId") == F.col("__d")))
+            .join(seasons, F.col("raceId") == F.col("__race"))
+            .groupBy("race_year", F.col("driverId").alias("driver_id"))
+            .agg(F.count(F.lit(1)).alias("races"), F.avg(gain).alias("avg_gain"),
+                 F.max(gain).cast("int").alias("best_gain"), F.min(gain).cast("int").alias("worst_gain")))
