@@ -15,7 +15,7 @@ from pitwall.operators.joins import semi_join_null_safe
 from pitwall.plans import analysis, ingest, laps, marts, quality, refresh, reports
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER
-from pitwall.warehouse import Warehouse, overwrite_table, replace_partitions
+from pitwall.warehouse import Warehouse, overwrite_table, recreate_table, replace_partitions
 
 # Lineage label written to ``data_source`` by the loads these jobs run.
 DATA_SOURCE = "landed"
@@ -85,8 +85,14 @@ def season_trend_teams_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- presentation tables from the full history ----------------------------------------------
 
 def calculated_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current top-ten finish with season, current names and ``11 - position``."""
-    return _scored(spark, data_dir)
+    """Every current top-ten finish with season, current names and ``11 - position``, stored.
+
+    The presentation table is dropped (if present) and re-created from the query.
+    """
+    wh = Warehouse.fresh(spark, "scored")
+    table = wh.table("presentation", "calculated_race_results")
+    recreate_table(_scored(spark, data_dir), table)
+    return spark.table(table)
 
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +101,12 @@ def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Season team standings over all current race results."""
-    return marts.constructor_standings(marts.current_race_results(FeedTables(spark, data_dir)))
+    """Season team standings over all current race results, rebuilt in full and stored."""
+    wh = Warehouse.fresh(spark, "constructor-standings")
+    table = wh.table("presentation", "constructor_standings")
+    overwrite_table(marts.constructor_standings(marts.current_race_results(FeedTables(spark, data_dir))),
+                    table)
+    return spark.table(table)
 
 
 # -- loads into a fresh warehouse --------------------------------------------------------------
@@ -258,7 +268,8 @@ def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constructor_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading teams of every season."""
-    return reports.constructor_champions(constructor_standings(spark, data_dir))
+    return reports.constructor_champions(
+        marts.constructor_standings(marts.current_race_results(FeedTables(spark, data_dir))))
 
 
 def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
