@@ -1,7 +1,8 @@
 """Every job that has a reference statement returns the same rows as that statement.
 
-Runs on the regular sf0.01 data set and on the small "odd" set, whose tables
-carry nulls, repeated rows and repeated keys.
+Runs on a regular data set and on the small "odd" set, whose tables carry
+nulls, repeated rows and repeated keys. Jobs that write one folder per race
+many times over use the smallest regular data set to keep the suite quick.
 """
 
 import os
@@ -12,23 +13,27 @@ from pitwall import jobs
 from pitwall.plans import reference_sql
 from tests.helpers import assert_same_rows
 
-NAMES = reference_sql.available()
+WRITE_HEAVY = {"process_delivery", "refresh_presentation", "standings_rebuild_check",
+               "driver_standings_incremental", "race_results", "load_all_deliveries",
+               "race_results_rebuild", "ingest_batch"}
 
 
-@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, data_set, name):
+def _cases(names):
+    return [(name, data_set) for name in names
+            for data_set in (("sf0.001" if name in WRITE_HEAVY else "sf0.01"), "odd")]
+
+
+@pytest.mark.parametrize("name,data_set", _cases(reference_sql.available()))
+def test_job_matches_reference_sql(spark, data_root, name, data_set):
     data_dir = os.path.join(data_root, data_set)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(df, reference_sql.statement(name), data_dir)
 
 
-AUDITED = [n for n in reference_sql.available(audited=True) if hasattr(jobs, n)]
-
-
-@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", AUDITED)
-def test_time_stamped_job_matches_reference_sql(spark, data_root, data_set, name):
+@pytest.mark.parametrize("name,data_set", _cases(reference_sql.available(audited=True)))
+def test_time_stamped_job_matches_reference_sql(spark, data_root, name, data_set):
+    if not hasattr(jobs, name):
+        pytest.skip("stream jobs are checked with their landing-zone set-up")
     data_dir = os.path.join(data_root, data_set)
     df = getattr(jobs, name)(spark, data_dir)
     kept = [c for c in df.columns if c not in reference_sql.AUDIT_COLUMNS]
