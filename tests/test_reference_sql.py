@@ -30,10 +30,12 @@ def test_job_matches_reference_sql(spark, data_root, name, data_set):
     assert_same_rows(df, reference_sql.statement(name), data_dir)
 
 
-@pytest.mark.parametrize("name,data_set", _cases(reference_sql.available(audited=True)))
+# Stream jobs need a landing zone first; their statements are used where that is set up.
+BATCH_AUDITED = [n for n in reference_sql.available(audited=True) if hasattr(jobs, n)]
+
+
+@pytest.mark.parametrize("name,data_set", _cases(BATCH_AUDITED))
 def test_time_stamped_job_matches_reference_sql(spark, data_root, name, data_set):
-    if not hasattr(jobs, name):
-        pytest.skip("stream jobs are checked with their landing-zone set-up")
     data_dir = os.path.join(data_root, data_set)
     df = getattr(jobs, name)(spark, data_dir)
     kept = [c for c in df.columns if c not in reference_sql.AUDIT_COLUMNS]
