@@ -113,3 +113,18 @@ def test_processed_schemas(spark, golden_dir):
     assert stamps[2] is None and stamps[4] is None and stamps[5] is None
     names = {r.driver_id: r.name for r in wh.read("processed", "drivers").collect()}
     assert names[1] == "Ana Reyes"
+
+
+def test_layer_reset_only_touches_its_own_layer(spark, golden_dir, tmp_path):
+    feeds = FeedTables(spark, golden_dir)
+    wh = Warehouse.fresh(spark, "test-reset")
+    ingest.ingest_batch(wh, ingest.LandedSource(feeds), D1, "test")
+    refresh.refresh_presentation(wh, D1)
+    outside = tmp_path / "keep.txt"
+    outside.write_text("made up for the test")
+    wh.reset("presentation")
+    assert not wh.exists("presentation", "race_results")
+    assert wh.exists("processed", "results") and wh.read("processed", "results").count() == 9
+    assert outside.exists()
+    with pytest.raises(ValueError):
+        wh.reset("raw")
