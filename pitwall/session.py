@@ -17,11 +17,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "pitwall",
+def build_session(master: str | None = "local[*]", app_name: str = "pitwall",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the defaults above."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or reuse a session with the defaults above (``master=None``: the cluster's)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
