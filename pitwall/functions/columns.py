@@ -46,8 +46,9 @@ def lap_time_ms(text: Column) -> Column:
     minutes = F.regexp_extract(text, _LAP_TIME, 1)
     seconds = F.regexp_extract(text, _LAP_TIME, 2)
     millis = F.regexp_extract(text, _LAP_TIME, 3)
-    value = (minutes.cast("long") * 60000 + seconds.cast("long") * 1000 + millis.cast("long"))
-    return F.when(text.rlike(_LAP_TIME), value.cast("int"))
+    value = (minutes.try_cast("long") * 60000 + seconds.try_cast("long") * 1000
+             + millis.try_cast("long"))
+    return F.when(text.rlike(_LAP_TIME), value.try_cast("int"))
 
 
 def position_score(position: Column) -> Column:

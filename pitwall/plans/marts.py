@@ -55,7 +55,7 @@ def affected_seasons(race_results: DataFrame, delivery_rows: DataFrame) -> DataF
 
 def _points_key(points_col: str = "points"):
     # Exact, order-independent sum: the rank compares these values for equality.
-    return F.sum(F.col(points_col).cast("decimal(30,6)"))
+    return F.sum(F.col(points_col).try_cast("decimal(30,6)"))
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:

@@ -82,3 +82,8 @@ def test_wildcard_matches_like_fnmatch(pattern):
              "lap_times_split_2.csv", "lapxtimes_split_1.csv", "LAP_TIMES_SPLIT_1.CSV"]
     regex = re.compile(wildcard_to_regex(pattern))
     assert [bool(regex.match(n)) for n in names] == [fnmatch.fnmatchcase(n, pattern) for n in names]
+
+
+def test_lap_time_parser_survives_huge_minutes(spark):
+    df = spark.createDataFrame([("99999999999999999999:00.000",), ("35791:23.648",), ("35791:23.647",)], "t string")
+    assert [r.ms for r in df.select(lap_time_ms(F.col("t")).alias("ms")).collect()] == [None, None, 2147483647]
