@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every pitwall job relies on; a cluster's own values win where set.
+# Settings the session helper applies: adaptive execution with skew handling, UTC, no UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
