@@ -1,7 +1,6 @@
 """Delivery loads, per-race replacement, refresh and backfill."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
