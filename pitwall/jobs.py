@@ -451,3 +451,9 @@ def qualifying_to_race_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = FeedTables(spark, data_dir)
     return reports.qualifying_to_race_gain(feeds.raw("qualifying"), feeds.raw("results"),
                                            feeds.raw("races"))
+
+
+def pit_stop_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishing positions of cars grouped by how many stops they made, per race."""
+    feeds = FeedTables(spark, data_dir)
+    return laps.pit_stop_strategy(feeds.raw("pit_stops"), feeds.raw("results"))

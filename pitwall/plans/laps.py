@@ -142,3 +142,22 @@ def lap_times_by_file_pattern(lap_times: DataFrame, file_date: str, pattern: str
                             & F.col("source_file").rlike(wildcard_to_regex(pattern)))
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "lap", "position", "time", "milliseconds", "file_date"))
+
+
+def pit_stop_strategy(pit_stops: DataFrame, results: DataFrame) -> DataFrame:
+    """How cars that made the same number of stops in a race finished.
+
+    Cars are the (race, driver) pairs of the current results; their stop count
+    comes from the current pit stops (0 when none). Per race and stop count:
+    cars, classified cars, best and mean finishing position.
+    """
+    stops = (current_stops(pit_stops).groupBy(F.col("raceId").alias("__r"), F.col("driverId").alias("__d"))
+             .agg(F.count(F.lit(1)).alias("__stops")))
+    cars = (latest_per_key(results.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
+                           .select("raceId", "driverId", "position", "file_date"), ["raceId"])
+            .groupBy("raceId", "driverId").agg(F.min("position").alias("finish")))
+    joined = cars.join(stops, (F.col("raceId") == F.col("__r")) & (F.col("driverId") == F.col("__d")), "left")
+    return (joined.groupBy(F.col("raceId").alias("race_id"),
+                           F.coalesce("__stops", F.lit(0)).alias("stops"))
+            .agg(F.count(F.lit(1)).alias("cars"), F.count("finish").alias("classified"),
+                 F.min("finish").alias("best_finish"), F.avg("finish").alias("avg_finish")))
