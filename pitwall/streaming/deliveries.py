@@ -12,7 +12,10 @@ This makes the delivery the unit of work: files that arrive in any order
 only count once the notice says the delivery is complete. Progress is kept in
 the query's checkpoint folder; a micro-batch interrupted half-way is run again
 after a restart, and because every step replaces whole races, seasons or
-tables, running it again neither loses nor repeats a delivery.
+tables, running it again neither loses nor repeats a delivery. Applied
+deliveries are also recorded in a small progress table, so a delivery whose
+notice comes after a later delivery's is applied and the later ones re-applied
+on top of it.
 """
 
 from __future__ import annotations
@@ -68,18 +71,34 @@ def delivery_notices(spark: SparkSession, landing_root: str, per_batch: int | No
     return reader.json(f"{landing_root.rstrip('/')}/_deliveries")
 
 
-def _apply(wh: Warehouse, landing_root: str, steps: Sequence[Step], data_source: str):
+def _applied(wh: Warehouse, table: str) -> set[str]:
+    if not wh.exists("processed", table):
+        return set()
+    return {r.file_date for r in wh.read("processed", table).select("file_date").distinct().collect()}
+
+
+def _apply(wh: Warehouse, landing_root: str, kind: str, steps: Sequence[Step], data_source: str):
+    progress = f"stream_progress_{kind}"
+
     def apply_batch(notices: DataFrame, batch_id: int) -> None:
         # The micro-batch runs in its own session: read and write through it, so that
         # table listings it caches see its own overwrites.
         session = notices.sparkSession
         batch_wh = Warehouse(session, wh.root, wh.prefix)
-        dates = sorted({r.file_date for r in notices.select("file_date").distinct().collect()
-                        if r.file_date is not None})
+        new = sorted({r.file_date for r in notices.select("file_date").distinct().collect()
+                      if r.file_date is not None})
+        if not new:
+            return
+        # A delivery older than one already applied is applied in its place: every later
+        # delivery is applied again after it, so later deliveries still win per race.
+        applied = _applied(batch_wh, progress)
+        again = {d for d in applied if d > new[0]}
         source = ingest.LandedSource(FeedTables(session, landing_root))
-        for file_date in dates:
+        for file_date in sorted(set(new) | again):
             for step in steps:
                 step(batch_wh, source, file_date, data_source)
+        (session.createDataFrame([(d, batch_id) for d in new], "file_date string, batch_id bigint")
+         .write.mode("append").format("parquet").saveAsTable(batch_wh.table("processed", progress)))
     return apply_batch
 
 
@@ -92,7 +111,7 @@ def start_delivery_stream(wh: Warehouse, landing_root: str, kind: str, data_sour
     query keeps running and picks up deliveries as their notices land.
     """
     writer = (delivery_notices(wh.spark, landing_root, per_batch).writeStream
-              .foreachBatch(_apply(wh, landing_root, STEPS[kind], data_source))
+              .foreachBatch(_apply(wh, landing_root, kind, STEPS[kind], data_source))
               .option("checkpointLocation", checkpoint)
               .queryName(f"pitwall_{kind}_{wh.prefix}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
