@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A start time is usable only when it is exactly two-digit hours, minutes and seconds.
-_CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A lap or session time: minutes (one or more digits), seconds 00-59, three decimals.
-_LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+_LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def race_start_timestamp(date: Column, time: Column) -> Column:

@@ -201,7 +201,7 @@ def race_results(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = FeedTables(spark, data_dir)
     wh, newest = _seeded(spark, feeds, "race-results", _JOIN_FEEDS)
     refresh.refresh_race_results(wh, newest)
-    return of_delivery(wh.read("presentation", "race_results"), newest)
+    return wh.read_delivery("presentation", "race_results", newest)
 
 
 def race_results_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def race_results_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = FeedTables(spark, data_dir)
     wh = Warehouse.fresh(spark, "race-results-rebuild")
     overwrite_table(marts.current_race_results(feeds),
-                    wh.table("presentation", "race_results"), partition_by="race_id")
+                    wh.table("presentation", "race_results"), partition_by="file_date")
     return wh.read("presentation", "race_results")
 
 
@@ -217,8 +217,9 @@ def affected_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current race results in the seasons the newest results delivery touches."""
     feeds = FeedTables(spark, data_dir)
     newest = feeds.latest("results")
-    return marts.affected_seasons(marts.current_race_results(feeds, up_to=newest),
-                                  marts.race_results_for_delivery(feeds, newest))
+    made = marts.race_results_for_delivery(feeds, newest).select("race_year").distinct()
+    seasons = [row.race_year for row in made.collect()]  # at most one value per season
+    return marts.current_race_results(feeds, up_to=newest).where(F.col("race_year").isin(seasons))
 
 
 def driver_standings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

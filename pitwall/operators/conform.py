@@ -18,65 +18,61 @@ from pitwall.functions.columns import full_name, race_start_timestamp
 _SOURCE, _DATE, _LOADED = "<data_source>", "<file_date>", "<ingestion_date>"
 
 
-def _c(name: str) -> str:
-    return name
-
-
 # Stored column order of every processed table, with the feed column (or a builder of the
 # feed expression) behind each column.
 PROCESSED: dict[str, list[tuple[str, object]]] = {
     "circuits": [
-        ("circuit_id", _c("circuitId")), ("circuit_ref", _c("circuitRef")), ("name", _c("name")),
-        ("location", _c("location")), ("country", _c("country")), ("latitude", _c("lat")),
-        ("longitude", _c("lng")), ("altitude", _c("alt")),
+        ("circuit_id", "circuitId"), ("circuit_ref", "circuitRef"), ("name", "name"),
+        ("location", "location"), ("country", "country"), ("latitude", "lat"),
+        ("longitude", "lng"), ("altitude", "alt"),
         ("data_source", _SOURCE), ("file_date", _DATE), ("ingestion_date", _LOADED),
     ],
     "races": [
-        ("race_id", _c("raceId")), ("round", _c("round")), ("circuit_id", _c("circuitId")),
-        ("name", _c("name")), ("ingestion_date", _LOADED),
+        ("race_id", "raceId"), ("round", "round"), ("circuit_id", "circuitId"),
+        ("name", "name"), ("ingestion_date", _LOADED),
         ("race_timestamp", lambda: race_start_timestamp(F.col("date"), F.col("time"))),
-        ("data_source", _SOURCE), ("file_date", _DATE), ("race_year", _c("year")),
+        ("data_source", _SOURCE), ("file_date", _DATE), ("race_year", "year"),
     ],
     "constructors": [
-        ("constructor_id", _c("constructorId")), ("constructor_ref", _c("constructorRef")),
-        ("name", _c("name")), ("nationality", _c("nationality")),
+        ("constructor_id", "constructorId"), ("constructor_ref", "constructorRef"),
+        ("name", "name"), ("nationality", "nationality"),
         ("ingestion_date", _LOADED), ("data_source", _SOURCE), ("file_date", _DATE),
     ],
     "drivers": [
-        ("driver_id", _c("driverId")), ("driver_ref", _c("driverRef")), ("number", _c("number")),
-        ("code", _c("code")), ("name", lambda: full_name(F.col("name"))), ("dob", _c("dob")),
-        ("nationality", _c("nationality")),
+        ("driver_id", "driverId"), ("driver_ref", "driverRef"), ("number", "number"),
+        ("code", "code"), ("name", lambda: full_name(F.col("name"))), ("dob", "dob"),
+        ("nationality", "nationality"),
         ("ingestion_date", _LOADED), ("data_source", _SOURCE), ("file_date", _DATE),
     ],
     "results": [
-        ("result_id", _c("resultId")), ("driver_id", _c("driverId")),
-        ("constructor_id", _c("constructorId")), ("number", _c("number")), ("grid", _c("grid")),
-        ("position", _c("position")), ("position_text", _c("positionText")),
-        ("position_order", _c("positionOrder")), ("points", _c("points")), ("laps", _c("laps")),
-        ("time", _c("time")), ("milliseconds", _c("milliseconds")),
-        ("fastest_lap", _c("fastestLap")), ("rank", _c("rank")),
-        ("fastest_lap_time", _c("fastestLapTime")), ("fastest_lap_speed", _c("fastestLapSpeed")),
+        ("result_id", "resultId"), ("driver_id", "driverId"),
+        ("constructor_id", "constructorId"), ("number", "number"), ("grid", "grid"),
+        ("position", "position"), ("position_text", "positionText"),
+        ("position_order", "positionOrder"), ("points", "points"), ("laps", "laps"),
+        ("time", "time"), ("milliseconds", "milliseconds"),
+        ("fastest_lap", "fastestLap"), ("rank", "rank"),
+        ("fastest_lap_time", "fastestLapTime"), ("fastest_lap_speed", "fastestLapSpeed"),
         ("ingestion_date", _LOADED), ("data_source", _SOURCE), ("file_date", _DATE),
-        ("race_id", _c("raceId")),
+        ("race_id", "raceId"),
     ],
     "pit_stops": [
-        ("driver_id", _c("driverId")), ("stop", _c("stop")), ("lap", _c("lap")),
-        ("time", _c("time")), ("duration", _c("duration")), ("milliseconds", _c("milliseconds")),
+        ("driver_id", "driverId"), ("stop", "stop"), ("lap", "lap"),
+        ("time", "time"), ("duration", "duration"), ("milliseconds", "milliseconds"),
         ("ingestion_date", _LOADED), ("data_source", _SOURCE), ("file_date", _DATE),
-        ("race_id", _c("raceId")),
+        ("race_id", "raceId"),
     ],
     "lap_times": [
-        ("driver_id", _c("driverId")), ("lap", _c("lap")), ("position", _c("position")),
-        ("time", _c("time")), ("milliseconds", _c("milliseconds")),
+        ("driver_id", "driverId"), ("lap", "lap"), ("position", "position"),
+        ("time", "time"), ("milliseconds", "milliseconds"),
         ("ingestion_date", _LOADED), ("data_source", _SOURCE), ("file_date", _DATE),
-        ("race_id", _c("raceId")),
+        ("race_id", "raceId"),
     ],
     "qualifying": [
-        ("qualify_id", _c("qualifyId")), ("driver_id", _c("driverId")),
-        ("constructor_id", _c("constructorId")), ("number", _c("number")),
-        ("position", _c("position")), ("q1", _c("q1")), ("q2", _c("q2")), ("q3", _c("q3")),
+        ("qualify_id", "qualifyId"), ("driver_id", "driverId"),
+        ("constructor_id", "constructorId"), ("number", "number"),
+        ("position", "position"), ("q1", "q1"), ("q2", "q2"), ("q3", "q3"),
         ("ingestion_date", _LOADED), ("data_source", _SOURCE), ("file_date", _DATE),
-        ("race_id", _c("raceId")),
+        ("race_id", "raceId"),
     ],
 }
 

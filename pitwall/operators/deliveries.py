@@ -42,7 +42,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date"
     size allows; otherwise AQE plans a sort-merge join and splits skewed keys.
     """
     aliases = [f"__key{i}" for i in range(len(keys))]
-    delivered = F.col(column).try_cast("date")
+    delivered = F.col(column).cast("date")  # a label that is no date stops the job
     newest = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
                 .agg(F.max(delivered).alias("__newest")))
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, aliases)]

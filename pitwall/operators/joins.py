@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +19,15 @@ RACE_RESULTS_COLUMNS = [
 
 def race_results_join(results: DataFrame, races: DataFrame, circuits: DataFrame,
                       drivers: DataFrame, constructors: DataFrame, *,
-                      same_delivery: bool = True,
+                      copies: Mapping[str, Sequence[str]] | None = None,
                       created_at: dt.datetime | None = None) -> DataFrame:
     """Join processed results to races, circuits, drivers and teams (all inner joins).
 
-    Inputs are processed-layer frames. With ``same_delivery`` every result only
-    meets the dimension copies of its own delivery (``file_date`` is part of
-    each join key), which lets one pass over a history of deliveries reproduce
-    what each delivery's refresh saw. Unmatched results are dropped and NULL
-    keys never match. Only the columns the output needs are read.
+    Inputs are processed-layer frames. With ``copies``, the delivery dates of each
+    dimension, every result only meets the latest copies up to its own delivery
+    (the date is part of each join key), which lets one pass over a history of
+    deliveries reproduce what each delivery's refresh saw. Unmatched results are
+    dropped and NULL keys never match. Only the columns the output needs are read.
     """
     fact = results.select(
         F.col("race_id").alias("__race"), F.col("driver_id").alias("__driver"),
@@ -48,20 +48,20 @@ def race_results_join(results: DataFrame, races: DataFrame, circuits: DataFrame,
         F.col("constructor_id").alias("__team_id"), F.col("name").alias("team"),
         F.col("file_date").alias("__team_fd"))
 
-    def on(left_key: str, right_key: str, right_fd: str):
+    def on(dimension: str, left_key: str, right_key: str, right_fd: str):
         cond = F.col(left_key) == F.col(right_key)
-        return cond & (F.col("file_date") == F.col(right_fd)) if same_delivery else cond
+        if copies is None:
+            return cond
+        dates = F.array(*map(F.lit, copies[dimension])).cast("array<string>")
+        in_force = F.array_max(F.filter(dates, lambda date: date <= F.col("file_date")))
+        return cond & (in_force == F.col(right_fd))
 
     joined = (fact
-              .join(race, on("__race", "race_id", "__race_fd"), "inner")
-              .join(circuit, on("__circuit", "__circuit_id", "__circuit_fd"), "inner")
-              .join(driver, on("__driver", "__driver_id", "__driver_fd"), "inner")
-              .join(team, on("__team", "__team_id", "__team_fd"), "inner"))
-    return joined.select(
-        "race_year", "race_name", "race_date", "circuit_location", "driver_name",
-        "driver_number", "driver_nationality", "team", "grid", "fastest_lap", "race_time",
-        "points", "position", "file_date", audit_time(created_at).alias("created_date"),
-        "race_id")
+              .join(race, on("races", "__race", "race_id", "__race_fd"), "inner")
+              .join(circuit, on("circuits", "__circuit", "__circuit_id", "__circuit_fd"), "inner")
+              .join(driver, on("drivers", "__driver", "__driver_id", "__driver_fd"), "inner")
+              .join(team, on("constructors", "__team", "__team_id", "__team_fd"), "inner"))
+    return joined.withColumn("created_date", audit_time(created_at)).select(*RACE_RESULTS_COLUMNS)
 
 
 def semi_join_null_safe(df: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -30,8 +30,10 @@ def dominance(scored: DataFrame, by: str, min_finishes: int,
     With a season range, only finishes inside it count, including towards the minimum.
     """
     rows = scored
-    if first_year is not None or last_year is not None:
-        rows = rows.where(F.col("race_year").between(F.lit(first_year), F.lit(last_year)))
+    if first_year is not None:
+        rows = rows.where(F.col("race_year") >= first_year)
+    if last_year is not None:
+        rows = rows.where(F.col("race_year") <= last_year)
     out = (rows.groupBy(by).agg(*_figures())
                .where(F.col("total_races") >= F.lit(min_finishes)))
     return out.orderBy(F.col("avg_points").desc()) if ordered else out

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Iterable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.conform import conform
@@ -56,18 +56,16 @@ def has_rows(df: DataFrame) -> bool:
 
 def load_feed(wh: Warehouse, feed: str, rows: DataFrame, file_date: str, data_source: str,
               loaded_at: dt.datetime | None = None) -> int:
-    """Write one delivery's feed rows to the processed layer; returns rows written."""
+    """Write one delivery's feed rows to the processed layer; returns the rows now stored for it."""
     spec = feed_by_name(feed)
     processed = conform(feed, rows, data_source=data_source, file_date=file_date,
                         loaded_at=loaded_at)
-    observed = Observation(f"load_{feed}")
-    processed = processed.observe(observed, F.count(F.lit(1)).alias("rows"))
     table = wh.table("processed", feed)
     if spec.kind == "dimension":
         overwrite_table(processed, table, partition_by=spec.partition_column)
-    else:
-        replace_partitions(processed, table, spec.partition_column)
-    return int(observed.get["rows"])
+        return wh.read("processed", feed).count()
+    replace_partitions(processed, table, spec.partition_column)
+    return wh.read_delivery("processed", feed, file_date).count()
 
 
 def ingest_feed(wh: Warehouse, source: DeliverySource, feed: str, file_date: str,

@@ -42,11 +42,15 @@ def laps_led(lap_times: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def fastest_laps_per_race(lap_times: DataFrame) -> DataFrame:
-    """Every (driver, lap) that set its race's fastest lap time."""
-    laps = current_laps(lap_times)
-    best = laps.groupBy(F.col("raceId").alias("__race")).agg(F.min("milliseconds").alias("__best"))
-    return (laps.join(best, (F.col("raceId") == F.col("__race"))
-                      & (F.col("milliseconds") == F.col("__best")))
+    """Every (driver, lap) that set its race's fastest lap time.
+
+    Repeated rows don't change a minimum, so it is found first and only the few winning
+    rows are reduced to one per lap.
+    """
+    timed = latest_per_key(lap_times, ["raceId"]).where("milliseconds is not null and position is not null")
+    best = timed.groupBy(F.col("raceId").alias("__race")).agg(F.min("milliseconds").alias("__best"))
+    winners = timed.join(best, (F.col("raceId") == F.col("__race")) & (F.col("milliseconds") == F.col("__best")))
+    return (distinct_rows_by(winners.select(*LAP_KEY, "milliseconds", "time"), LAP_KEY)
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "lap", "milliseconds", "time"))
 
@@ -71,7 +75,7 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
         "raceId", "driverId", "lap", "position",
         F.lag("lap").over(by_lap).alias("__prev_lap"),
         F.lag("position").over(by_lap).alias("__prev_pos"))
-    step = F.col("__prev_lap") == F.col("lap") - 1
+    step = (F.col("lap") >= 2) & (F.col("__prev_lap") == F.col("lap") - 1)
     return (stepped.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
             .agg(F.count_if(step & (F.col("position") < F.col("__prev_pos"))).alias("gains"),
                  F.count_if(step & (F.col("position") > F.col("__prev_pos"))).alias("losses"),

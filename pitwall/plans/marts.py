@@ -10,47 +10,51 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
 from pitwall.operators.deliveries import latest_copy, latest_per_key
-from pitwall.operators.joins import race_results_join, semi_join_null_safe
+from pitwall.operators.joins import race_results_join
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.tables import FeedTables
 
 STANDINGS_ORDER = [("__points_key", True), ("wins", True)]
 
 
+_DIMENSIONS = ("races", "circuits", "drivers", "constructors")
+
+
+def _joined_history(feeds: FeedTables, results: DataFrame, up_to: str | None,
+                    created_at: dt.datetime | None) -> DataFrame:
+    """``results`` of any deliveries joined to the dimension copies in force at each one.
+
+    A delivery that lacks a dimension meets the copy of the latest delivery before it
+    that had one, which is what the processed layer holds at that time.
+    """
+    copies = {name: feeds.copy_dates(name) for name in _DIMENSIONS}
+    frames = [feeds.conformed(name, up_to=up_to) for name in _DIMENSIONS]
+    return race_results_join(results, *frames, copies=copies, created_at=created_at)
+
+
 def race_results_for_delivery(feeds: FeedTables, file_date: str,
                               created_at: dt.datetime | None = None) -> DataFrame:
-    """Rows one delivery adds to the race results table: its results joined to its own dimension copies."""
-    return race_results_join(
-        feeds.conformed("results", file_date), feeds.conformed("races", file_date),
-        feeds.conformed("circuits", file_date), feeds.conformed("drivers", file_date),
-        feeds.conformed("constructors", file_date), created_at=created_at)
+    """Rows one delivery adds to the race results table: its results joined to the dimensions then in force."""
+    return _joined_history(feeds, feeds.conformed("results", file_date), file_date, created_at)
 
 
 def current_race_results(feeds: FeedTables, up_to: str | None = None,
                          created_at: dt.datetime | None = None) -> DataFrame:
     """Race results as stored after refreshing every delivery (up to ``up_to``) in order.
 
-    Every delivery's results meet that delivery's dimension copies; per race,
-    the rows of the latest delivery that produced any joined row are current.
-    A delivery whose rows for a race all fail to join leaves the earlier rows
-    in place, exactly like a per-race partition replacement would.
+    Per race, the rows of the latest delivery that produced any joined row are current,
+    so a delivery whose rows for a race all fail to join leaves the earlier rows in place.
+    The latest delivery comes from a window over the race: a race has few rows, and
+    results without a race never join.
     """
-    joined = race_results_join(
-        feeds.conformed("results", up_to=up_to), feeds.conformed("races", up_to=up_to),
-        feeds.conformed("circuits", up_to=up_to), feeds.conformed("drivers", up_to=up_to),
-        feeds.conformed("constructors", up_to=up_to), created_at=created_at)
-    return latest_per_key(joined, ["race_id"])
-
-
-def affected_seasons(race_results: DataFrame, delivery_rows: DataFrame) -> DataFrame:
-    """Current race results in the seasons that one delivery's rows touch (semi join, no collect)."""
-    seasons = delivery_rows.select("race_year").distinct()
-    return semi_join_null_safe(race_results, seasons, ["race_year"])
+    joined = _joined_history(feeds, feeds.conformed("results", up_to=up_to), up_to, created_at)
+    newest = F.max("file_date").over(Window.partitionBy("race_id"))
+    return joined.withColumn("__newest", newest).where("file_date = __newest").drop("__newest")
 
 
 def _points_key(points_col: str = "points"):

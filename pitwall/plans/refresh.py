@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.deliveries import latest_copy, latest_per_key, of_delivery
+from pitwall.operators.deliveries import latest_copy
 from pitwall.operators.joins import race_results_join, semi_join_null_safe
 from pitwall.plans import marts
 from pitwall.plans.ingest import DeliverySource, ingest_batch
@@ -27,34 +27,29 @@ from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 from pitwall.sources.readers import validate_delivery_date
 from pitwall.warehouse import (
-    Warehouse, overwrite_table, recreate_table, replace_partitions, table_counts,
+    ALL_TABLES, PRESENTATION_TABLES, Warehouse, overwrite_table, recreate_table, replace_partitions, table_counts,
 )
 
-PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
-                       "calculated_race_results")
-ALL_TABLES = [("processed", f) for f in FEED_ORDER] + [("presentation", t) for t in PRESENTATION_TABLES]
-
 
 def refresh_race_results(wh: Warehouse, file_date: str,
                          created_at: dt.datetime | None = None) -> None:
     """Join the delivery's processed results to the current dimensions; replace those races."""
-    results = of_delivery(wh.read("processed", "results"), file_date)
+    results = wh.read_delivery("processed", "results", file_date)
     rows = race_results_join(
         results, wh.read("processed", "races"), wh.read("processed", "circuits"),
         wh.read("processed", "drivers"), wh.read("processed", "constructors"),
-        same_delivery=False, created_at=created_at)
+        created_at=created_at)
     store_race_results(wh, rows)
 
 
 def store_race_results(wh: Warehouse, rows: DataFrame) -> None:
-    """Replace the races present in ``rows`` in the presentation race results."""
-    replace_partitions(rows, wh.table("presentation", "race_results"), "race_id")
+    """Store the delivery's race results; they supersede earlier rows of the same races."""
+    replace_partitions(rows, wh.table("presentation", "race_results"), "file_date")
 
 
 def touched_seasons(wh: Warehouse, file_date: str) -> DataFrame:
     """Seasons of the race results rows made from one delivery."""
-    return (of_delivery(wh.read("presentation", "race_results"), file_date)
-            .select("race_year").distinct())
+    return wh.read_delivery("presentation", "race_results", file_date).select("race_year").distinct()
 
 
 def refresh_driver_standings(wh: Warehouse, file_date: str) -> None:
@@ -109,9 +104,8 @@ def backfill_processed(wh: Warehouse, feeds: FeedTables, up_to: str, data_source
                        loaded_at: dt.datetime | None = None) -> None:
     """Write the processed tables as they stand after loading every delivery up to ``up_to``.
 
-    Dimensions take their latest copy; facts keep, per race (NULL being one
-    race), the rows of the latest delivery that carried it. Each table is
-    written once, instead of once per delivery.
+    Dimensions take their latest copy; facts keep every delivery's rows. Each
+    table is written once, instead of once per delivery.
     """
     validate_delivery_date(up_to)
     for name in tables:
@@ -123,7 +117,7 @@ def backfill_processed(wh: Warehouse, feeds: FeedTables, up_to: str, data_source
         if spec.kind == "dimension":
             overwrite_table(latest_copy(history), table, partition_by=spec.partition_column)
         else:
-            replace_partitions(latest_per_key(history, ["race_id"]), table, "race_id")
+            replace_partitions(history, table, "file_date")
 
 
 def backfill_presentation(wh: Warehouse, feeds: FeedTables, up_to: str,
@@ -131,7 +125,7 @@ def backfill_presentation(wh: Warehouse, feeds: FeedTables, up_to: str,
     """Write the presentation tables as they stand after refreshing every delivery up to ``up_to``."""
     validate_delivery_date(up_to)
     current = marts.current_race_results(feeds, up_to=up_to, created_at=created_at)
-    replace_partitions(current, wh.table("presentation", "race_results"), "race_id")
+    replace_partitions(current, wh.table("presentation", "race_results"), "file_date")
     stored = wh.read("presentation", "race_results")
     replace_partitions(marts.driver_standings(stored),
                        wh.table("presentation", "driver_standings"), "race_year")

@@ -44,6 +44,11 @@ class FeedTables:
         rows = dates.where(F.col("file_date").isNotNull()).distinct().collect()
         return sorted(r[0] for r in rows)
 
+    def copy_dates(self, feed: str) -> list[str]:
+        """Delivery dates of one feed, ascending (one value per delivery)."""
+        rows = self.raw(feed).select("file_date").where(F.col("file_date").isNotNull()).distinct().collect()
+        return sorted(row.file_date for row in rows)
+
     def latest(self, feed: str) -> str | None:
         """Newest delivery date of one feed."""
         return self.raw(feed).agg(F.max("file_date")).first()[0]

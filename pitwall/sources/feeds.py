@@ -63,24 +63,24 @@ FEEDS: dict[str, Feed] = {
         "grid INT, position INT, positionText STRING, positionOrder INT, points FLOAT, laps INT, "
         "time STRING, milliseconds INT, fastestLap INT, rank INT, fastestLapTime STRING, "
         "fastestLapSpeed FLOAT, statusId STRING",
-        "json", "results.json", kind="fact", partition_column="race_id", race_key="raceId"),
+        "json", "results.json", kind="fact", partition_column="file_date", race_key="raceId"),
     "pit_stops": Feed(
         "pit_stops",
         "raceId BIGINT, driverId BIGINT, stop STRING, lap INT, time STRING, duration STRING, "
         "milliseconds INT",
         "json", "pit_stops.json", {"multiLine": "true"},
-        kind="fact", partition_column="race_id", race_key="raceId"),
+        kind="fact", partition_column="file_date", race_key="raceId"),
     "lap_times": Feed(
         "lap_times",
         "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
         "csv", "lap_times", {"header": "false"},
-        kind="fact", partition_column="race_id", race_key="raceId", has_source_file=True),
+        kind="fact", partition_column="file_date", race_key="raceId", has_source_file=True),
     "qualifying": Feed(
         "qualifying",
         "qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, "
         "position INT, q1 STRING, q2 STRING, q3 STRING",
         "json", "qualifying", {"multiLine": "true"},
-        kind="fact", partition_column="race_id", race_key="raceId", has_source_file=True),
+        kind="fact", partition_column="file_date", race_key="raceId", has_source_file=True),
 }
 
 # Load order of a delivery: dimensions first, then facts.

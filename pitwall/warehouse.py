@@ -1,25 +1,41 @@
 """Layers, table sinks and raw tables over files in place.
 
 A warehouse is three databases (raw, processed, presentation) whose tables live
-under one root folder. Sinks are the only place that writes:
+under one root folder. The files are the warehouse: ``create`` registers whatever
+tables an earlier process left there, so work goes on in a new session. Sinks are
+the only place that writes:
 
 * ``overwrite_table`` replaces a table in full (dimensions, rebuilt marts);
 * ``replace_partitions`` creates a partitioned table on first use and later
-  replaces only the partitions present in the incoming rows (per race, per
+  replaces only the partitions present in the incoming rows (a delivery, a
   season), binding columns by name so same-typed columns can never swap;
 * ``recreate_table`` drops (if present) and re-creates a table from a query.
+
+Tables of races are stored by delivery, a few dozen folders a year. A delivery that
+sends a race again supersedes its earlier rows when the table is read, so no
+stored race is ever rewritten for another's sake.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.conform import align_to_columns, partition_column_last
+from pitwall.operators.conform import align_to_columns, partition_column_last, processed_columns
+from pitwall.operators.deliveries import latest_per_key, of_delivery
+from pitwall.operators.joins import RACE_RESULTS_COLUMNS
 from pitwall.session import run_folder
-from pitwall.sources.feeds import Feed, feed as feed_by_name
+from pitwall.sources.feeds import FEED_ORDER, FEEDS, Feed, feed as feed_by_name
 
 LAYERS = ("raw", "processed", "presentation")
+PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
+                       "calculated_race_results")
+ALL_TABLES = [("processed", f) for f in FEED_ORDER] + [("presentation", t) for t in PRESENTATION_TABLES]
+
+# Tables stored by delivery, with their columns in the order readers get them.
+BY_DELIVERY = {("processed", name): processed_columns(name) for name, f in FEEDS.items() if f.kind == "fact"}
+BY_DELIVERY["presentation", "race_results"] = RACE_RESULTS_COLUMNS
 
 
 class Warehouse:
@@ -48,10 +64,44 @@ class Warehouse:
         return f"{self.root}/{layer}"
 
     def create(self) -> None:
-        """Create the three layer databases if missing (idempotent)."""
+        """Create the layer databases if missing and register tables that are stored but unknown.
+
+        A table whose first write stopped half-way has no readable file and stays
+        unregistered; writing it again replaces what is there.
+        """
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{self.location(layer)}'")
+        for layer, name in ALL_TABLES:
+            self.attach(layer, name)
+
+    def attach(self, layer: str, name: str) -> bool:
+        """Register one stored table if the session doesn't know it; whether it exists then."""
+        if self.exists(layer, name):
+            return True
+        path = f"{self.location(layer)}/{name}"
+        try:
+            stored = self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        # Partition values are typed by their looks; a delivery date is text everywhere.
+        types = {field.name: "string" if field.name == "file_date" else field.dataType.simpleString()
+                 for field in stored.schema.fields}
+        folder = next((c for c in ("file_date", "race_year") if stored.columns[-1] == c and self._is_folder(stored, c)), None)
+        table = self.table(layer, name)
+        self.spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{c}` {t}' for c, t in types.items())}) USING parquet "
+                       f"OPTIONS (partitionOverwriteMode 'dynamic') "
+                       + (f"PARTITIONED BY ({folder}) " if folder else "") + f"LOCATION '{path}'")
+        if folder:
+            self.spark.sql(f"MSCK REPAIR TABLE {table}")
+        return True
+
+    @staticmethod
+    def _is_folder(stored: DataFrame, column: str) -> bool:
+        """Whether ``column`` comes from the names of the table's folders."""
+        return any(f"/{column}=" in path for path in stored.inputFiles()[:1])
 
     def reset(self, layer: str) -> None:
         """Drop and re-create one layer's database with its tables (its own folder only)."""
@@ -69,26 +119,40 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.table(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.table(layer, name))
+        """The table's current rows: per race, those of the latest delivery that sent it."""
+        rows = self.spark.table(self.table(layer, name))
+        columns = BY_DELIVERY.get((layer, name))
+        return rows if columns is None else latest_per_key(rows, ["race_id"]).select(*columns)
+
+    def read_delivery(self, layer: str, name: str, file_date: str) -> DataFrame:
+        """Rows one delivery left in a table stored by delivery; only its folder is read."""
+        return of_delivery(self.spark.table(self.table(layer, name)), file_date).select(*BY_DELIVERY[layer, name])
 
     def refresh_tables(self) -> None:
         """Drop cached file listings of every table, after another session rewrote them."""
         for layer in LAYERS:
             for table in self.spark.catalog.listTables(self.database(layer)):
-                self.spark.catalog.refreshTable(self.table(layer, table.name))
+                if not table.isTemporary:  # listed with every database
+                    self.spark.catalog.refreshTable(self.table(layer, table.name))
 
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count() if self.exists(layer, name) else 0
 
 
+def _path(spark: SparkSession, table: str) -> str:
+    """Where a table's files lie: in its database's folder, under its own name."""
+    database, name = table.split(".")
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+
+
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Replace a managed Parquet table in full, optionally one folder per partition value."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by is not None:
-        df = partition_column_last(df, partition_by)
-        writer = df.hint("rebalance", partition_by).write.mode("overwrite").format("parquet")
-        writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(table)
+    """Replace a Parquet table in full, optionally one folder per partition value."""
+    path = _path(df.sparkSession, table)
+    if partition_by is None:
+        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+        return
+    (partition_column_last(df, partition_by).hint("rebalance", partition_by)
+     .write.mode("overwrite").format("parquet").option("path", path).partitionBy(partition_by).saveAsTable(table))
 
 
 def replace_partitions(df: DataFrame, table: str, partition_by: str) -> None:
@@ -102,7 +166,7 @@ def replace_partitions(df: DataFrame, table: str, partition_by: str) -> None:
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         (partition_column_last(df, partition_by).hint("rebalance", partition_by)
-         .write.format("parquet").partitionBy(partition_by)
+         .write.mode("overwrite").format("parquet").partitionBy(partition_by).option("path", _path(spark, table))
          .option("partitionOverwriteMode", "dynamic").saveAsTable(table))
         return
     target = spark.table(table).columns
@@ -113,7 +177,7 @@ def replace_partitions(df: DataFrame, table: str, partition_by: str) -> None:
 def recreate_table(df: DataFrame, table: str) -> None:
     """Drop the table if it exists, then store ``df`` as a new Parquet table."""
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.format("parquet").saveAsTable(table)
+    df.write.mode("overwrite").format("parquet").option("path", _path(df.sparkSession, table)).saveAsTable(table)
 
 
 def define_raw_table(spark: SparkSession, table: str, feed: str | Feed, path: str) -> None:
