@@ -100,6 +100,17 @@ def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.driver_standings(marts.current_race_results(FeedTables(spark, data_dir)))
 
 
+def standings_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest results delivery changed in the driver standings."""
+    feeds = FeedTables(spark, data_dir)
+    newest = feeds.latest("results")
+    earlier = _previous(feeds.copy_dates("results"), newest)
+    after = marts.driver_standings(marts.current_race_results(feeds, up_to=newest))
+    before = after.where("false") if earlier is None else marts.driver_standings(
+        marts.current_race_results(feeds, up_to=earlier))
+    return reports.standings_changes(before, after)
+
+
 def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season team standings over all current race results, rebuilt in full and stored."""
     wh = Warehouse.fresh(spark, "constructor-standings")

@@ -91,6 +91,22 @@ def standings_after_each_round(race_results: DataFrame, races_copy: DataFrame) -
                          F.col("wins").cast("long").alias("wins"), "rank")
 
 
+def standings_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Entries of two driver standings that differ in points, wins or rank, or stand in one only."""
+    entry = ["race_year", *ENTRY]
+    side = lambda df, age: df.select(
+        *[F.col(c).alias(f"__{age}_{c}") for c in entry], F.lit(True).alias(f"__{age}"),
+        F.col("total_points").alias(f"{age}_points"), F.col("wins").alias(f"{age}_wins"), F.col("rank").alias(f"{age}_rank"))
+    both = side(before, "old").join(
+        side(after, "new"), _null_safe_on([f"__old_{c}" for c in entry], [f"__new_{c}" for c in entry]), "full_outer")
+    figures = ("points", "wins", "rank")
+    same = [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in figures]
+    changed = F.col("__old").isNull() | F.col("__new").isNull() | ~(same[0] & same[1] & same[2])
+    return both.where(changed).select(
+        *[F.coalesce(f"__new_{c}", f"__old_{c}").alias(c) for c in entry],
+        *[f"{age}_{name}" for name in figures for age in ("old", "new")])
+
+
 def circuit_history(circuits: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
     """Races hosted, season span and distinct winners per circuit of the latest copy.
 
