@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from pitwall.llm.components import join_components
 from pitwall.llm.shingles import scramble, shingle_sets
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import sent_if_small, stored
 
 #: 48 bands of 10 bins: texts with a similarity of 0.85 miss each other in every band
 #: about once in 40,000 pairs, and those of 0.5 meet in one pair of 22.
@@ -110,7 +110,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(placed.join(stored(shared, "bucket-sizes"), "bucket"), "bucket-members")
 
-    reps = members.select("doc_id").distinct()
+    reps = sent_if_small(stored(members.select("doc_id").distinct(), "representatives"))
     sets = stored(_sets(docs.join(reps, docs["doc_id"].eqNullSafe(reps["doc_id"]), "left_semi"), width)
                   .dropDuplicates(["node"]), "shingle-sets")
     labels = stored(members.select("node", F.col("node").alias("root")).distinct(), "component-labels")
@@ -146,7 +146,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Of rows that repeat both id and text one stays.
     """
     groups = stored(near_duplicate_groups(docs, width, percent), "near-duplicates")
-    dropped = stored(groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id"), "dropped")
+    dropped = sent_if_small(stored(
+        groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id"), "dropped"))
     kept = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
     repeated = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     same = kept["doc_id"].eqNullSafe(repeated["doc_id"])
