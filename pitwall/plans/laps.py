@@ -18,13 +18,16 @@ LAP_KEY = ["raceId", "driverId", "lap"]
 
 
 def current_laps(lap_times: DataFrame, require_position: bool = True) -> DataFrame:
-    """Current lap rows with a time (and a position, unless not required), one per lap."""
+    """Current lap rows with a time (and a position, unless not required), one per lap.
+
+    Rows are dealt out by car, so that whatever follows per car needs no further shuffle.
+    """
     current = latest_per_key(lap_times, ["raceId"])
     usable = F.col("milliseconds").isNotNull()
     if require_position:
         usable = usable & F.col("position").isNotNull()
     rows = current.where(usable).select(*LAP_KEY, "position", "milliseconds", "time")
-    return distinct_rows_by(rows, LAP_KEY)
+    return distinct_rows_by(rows.repartition("raceId", "driverId"), LAP_KEY)
 
 
 def race_seasons(races: DataFrame) -> DataFrame:
