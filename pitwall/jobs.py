@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.deliveries import latest_copy, of_delivery
 from pitwall.operators.joins import semi_join_null_safe
-from pitwall.plans import analysis, ingest, laps, marts, quality, refresh, reports
+from pitwall.plans import analysis, forecast, ingest, laps, marts, quality, reconciliation, refresh, reports, stints
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER
 from pitwall.warehouse import Warehouse, overwrite_table, recreate_table, replace_partitions
@@ -469,3 +469,28 @@ def pit_stop_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finishing positions of cars grouped by how many stops they made, per race."""
     feeds = FeedTables(spark, data_dir)
     return laps.pit_stop_strategy(feeds.raw("pit_stops"), feeds.raw("results"))
+
+
+def lap_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of every driver's lap times per race, pit laps left out."""
+    feeds = FeedTables(spark, data_dir)
+    return stints.lap_time_consistency(feeds.raw("lap_times"), feeds.raw("pit_stops"))
+
+
+def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lap time and its drift between pit stops, per car and stint."""
+    feeds = FeedTables(spark, data_dir)
+    return stints.stint_pace(feeds.raw("lap_times"), feeds.raw("pit_stops"))
+
+
+def reconcile_race_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars on which lap times, pit stops or qualifying disagree with the results."""
+    feeds = FeedTables(spark, data_dir)
+    return reconciliation.reconcile_race_feeds(
+        feeds.raw("results"), feeds.raw("lap_times"), feeds.raw("pit_stops"), feeds.raw("qualifying"))
+
+
+def podium_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Podium chances of every start from 2010 on, learned from the seasons before."""
+    feeds = FeedTables(spark, data_dir)
+    return forecast.podium_forecast(feeds.raw("results"), feeds.raw("races"), 2010)
