@@ -2,9 +2,11 @@
 
 One permutation of the shingles fills all bins of a signature; an empty bin copies the
 first filled one in an order of its own (optimal densification). Bands of bins are
-buckets. In a bucket every member is compared with one hub only, so the number of pairs
-grows with the members and not with their square; buckets that still hold several groups
-get other hubs until a pass finds no further link.
+buckets. In a bucket every member is compared with one hub at a time, so the number of
+pairs grows with the members and not with their square; buckets that still hold several
+groups get other hubs until a pass finds no further link. Texts that are alike but below
+the limit can hide a link from every hub, so what such buckets still hold is joined
+exactly, by the rarest shingles of each text.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from pitwall.llm.storage import sent_if_small, stored
 #: about once in 40,000 pairs, and those of 0.5 meet in one pair of 22.
 BANDS, ROWS = 48, 10
 
+#: Counters for how common shingles are; those that share one count as equally common.
+SLOTS = 2**18
+
 _BINS = BANDS * ROWS
 _EDGES = (np.arange(1, _BINS, dtype=np.float64) / _BINS * 2.0**64).astype(np.uint64)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, _BINS, dtype=np.uint64)
@@ -93,6 +98,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").where(shared * 100 >= union * percent).select("a", "b")
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which each set must meet any other that reaches the similarity.
+
+    All sets are put in one order, rare shingles first. ``most`` is the size of the largest
+    set that can reach the similarity if this shingle is the first that both share.
+    """
+    slot = F.col("shingle").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).agg(F.count("*").alias("n")).toArrow()
+    uses = np.zeros(SLOTS, dtype=np.int32)
+    uses[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(uses)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, root, values in zip(*(batch.column(place) for place in range(3))):
+                shingles = values.values.to_numpy()
+                used, n = shared.value[shingles & (SLOTS - 1)], len(shingles)
+                order = np.lexsort((shingles, used))
+                most = (n - np.arange(n)) * (100 + percent) // percent - n
+                near = (most * 100 >= n * percent)
+                found = int(near.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[order][near]), pa.array(np.full(found, node.as_py())), pa.array(np.full(found, root.as_py())),
+                     pa.array(np.full(found, n)), pa.array(most[near])], names=["shingle", "node", "root", "n", "most"])
+
+    return sets.select("node", "root", "shingles").mapInArrow(pick, "shingle long, node long, root long, n long, most long")
+
+
+def _remaining_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All ``a``, ``b`` of different roots that may reach the similarity; none that does is left out."""
+    rarest = stored(_rarest(sets, percent), "rarest-shingles")
+    roots = rarest.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    # Two of different groups are never both of the largest: its members needn't meet each other.
+    largest = roots.groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
+    entries = stored(rarest.join(largest.where("roots > 1").drop("roots"), "shingle"), "shared-shingles")
+    side = lambda end, rows: rows.select("shingle", *[F.col(name).alias(f"{name}_{end}") for name in ("node", "root", "n", "most")])
+    smaller, inside = F.col("n") <= F.col("most"), F.col("root") == F.col("largest")
+    meet = lambda a, b: side("a", entries.where(smaller & a)).join(side("b", entries.where(b)), "shingle").where(
+        "root_a <> root_b and n_a <= n_b and n_b <= most_a and n_a <= most_b")
+    return meet(~inside, F.lit(True)).unionByName(meet(inside, ~inside)).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a shingle similarity of at least ``percent``.
 
@@ -132,6 +180,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             break
         labels = join_components(labels, links)
 
+    apart = open_members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = stored(open_members.join(apart, "bucket", "left_semi").select("node", "root").distinct(), "unsettled")
+    pairs = stored(_remaining_pairs(stored(sets.join(unsettled, "node"), "unsettled-sets"), percent), "pairs")
+    labels = join_components(labels, stored(_confirmed(pairs, sets, percent), "links"))
+
     grouped = signed.select("doc_id", "n_shingles", "node").join(labels, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     first = stored(grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id")), "groups")

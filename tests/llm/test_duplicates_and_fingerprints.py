@@ -33,6 +33,15 @@ def test_groups_equal_comparing_all_pairs(spark, data_root, odd_documents, width
         assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_links_within_a_family_just_below_the_limit(spark):
+    # Made-up texts: all share a passage and are 77% alike; 50 pairs share five more words and are 80% alike.
+    passage = [f"p{i}" for i in range(204)]
+    own = lambda key: [f"w{key // 2 if key < 100 and i < 5 else key + 1000}x{i}" for i in range(30)]
+    docs = spark.createDataFrame([(key, " ".join(passage + own(key))) for key in range(800)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, width=5, percent=80).collect()
+    assert {row.doc_id: row.component_id for row in found} == {key: key // 2 * 2 if key < 100 else key for key in range(800)}
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = near_duplicates.drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
