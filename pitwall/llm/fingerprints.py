@@ -1,8 +1,8 @@
 """Order MinHash fingerprints, which follow edit distance rather than shared words alone.
 
-Runs of three words are hashed; repeats of a run are numbered by their order in the
-text, as a sort by hash and place puts them. Each of 64 ranges of the hash keeps its two
-smallest numbered runs, puts them back in text order, and hashes the pair. Moving
+Runs of three words are hashed; repeats of a run are numbered by their order in the text
+and hashed again with that number. Each of 64 ranges of the hash keeps its two smallest
+numbered runs, puts them back in text order, and hashes the pair. Moving
 passages around changes the pairs although the set of runs stays nearly the same.
 """
 
@@ -22,15 +22,31 @@ def _slot(value: Column) -> Column:
     return F.shiftright(value, 58).bitwiseAND(F.lit(63))
 
 
+def _numbered(runs: str, firsts: str) -> Column:
+    """The sorted ``runs``, with a hash of its own for every repeat; ``firsts`` says where equal ones begin."""
+
+    def number(first: Column, nth: Column) -> Column:
+        last = F.coalesce(F.get(firsts, nth + 1), F.size(runs)) - 1
+        again = lambda at: F.xxhash64(F.shiftright(F.get(runs, at), 24), at - first).bitwiseAND(F.lit(~_PLACE))
+        return F.transform(F.sequence(first, last), lambda at: F.when(at == first, F.get(runs, at)).otherwise(
+            again(at).bitwiseOR(F.get(runs, at).bitwiseAND(F.lit(_PLACE)))))
+
+    return F.when(F.size(firsts) == F.size(runs), F.col(runs)).otherwise(F.sort_array(F.flatten(F.transform(firsts, number))))
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the fingerprint of column ``text``: up to 64 numbers, fewer for short texts.
 
     Null and empty texts share one fingerprint. Equal texts always have equal ones.
     """
-    words, runs = f"{name}_words", f"{name}_runs"
+    words, runs, firsts = f"{name}_words", f"{name}_runs", f"{name}_firsts"
     run = lambda word, place: F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2))
     hashed = F.transform(words, lambda word, place: run(word, place).bitwiseAND(F.lit(~_PLACE)).bitwiseOR(place.cast("long").bitwiseAND(F.lit(_PLACE))))
 
+    def first_place(value: Column, place: Column) -> Column:
+        before = F.get(runs, place - 1)
+        return F.when(before.isNull() | (F.shiftright(before, 24) != F.shiftright(value, 24)), place)
+
     def smallest_two(first: Column, place: Column) -> Column:
         before, second = F.get(runs, place - 1), F.get(runs, place + 1)
         second = F.when(_slot(second) == _slot(first), second)
@@ -42,8 +58,10 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     return (
         df.withColumn(words, F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"))
         .withColumn(runs, F.sort_array(hashed))
+        .withColumn(firsts, F.array_compact(F.transform(runs, first_place)))
+        .withColumn(runs, _numbered(runs, firsts))
         .withColumn(name, F.array_compact(F.transform(runs, smallest_two)))
-        .drop(words, runs)
+        .drop(words, runs, firsts)
     )
 
 

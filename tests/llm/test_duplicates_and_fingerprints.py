@@ -90,3 +90,15 @@ def test_fingerprints_follow_order_and_repeats(spark):
     assert like["edited"] > 0.7 > like["swapped"] > like["shuffled"]
     prints = {row.name: row.print for row in made.collect()}
     assert prints["none"] == prints["blank"] != prints["base"]
+
+
+def test_fingerprints_follow_the_order_and_number_of_repeated_passages(spark):
+    words, sentences = [f"w{i}" for i in range(400)], [" ".join(f"s{i}x{j}" for j in range(10)) for i in range(60)]
+    twice = [sentence for sentence in sentences for _ in range(2)]
+    pairs = [("often", " ".join(words * 3), " ".join(words * 30)), ("moved", " ".join(twice), " ".join(twice[::7] + [
+        sentence for place, sentence in enumerate(twice) if place % 7][::-1])), ("same", " ".join(twice), " ".join(twice))]
+    docs = spark.createDataFrame(pairs, "name string, one string, other string")
+    made = fingerprints.with_fingerprint(fingerprints.with_fingerprint(docs, "one", "a"), "other", "b")
+    like = {row.name: row.like for row in made.select("name", fingerprints.likeness("a", "b").alias("like")).collect()}
+    assert like["same"] == 1
+    assert like["often"] < 0.3 and like["moved"] < 0.5
