@@ -23,29 +23,38 @@ from pitwall.llm.components import join_components
 from pitwall.llm.shingles import scramble, shingle_sets
 from pitwall.llm.storage import sent_if_small, stored
 
-#: 48 bands of 10 bins: texts with a similarity of 0.85 miss each other in every band
-#: about once in 40,000 pairs, and those of 0.5 meet in one pair of 22.
-BANDS, ROWS = 48, 10
+#: Bins of a signature, and the share of pairs just at the limit that may miss each other in every band.
+BINS, MISSED = 480, 1 / 32_000
 
 #: Counters for how common shingles are; those that share one count as equally common.
 SLOTS = 2**18
 
-_BINS = BANDS * ROWS
-_EDGES = (np.arange(1, _BINS, dtype=np.float64) / _BINS * 2.0**64).astype(np.uint64)
-_SEEDS = np.random.default_rng(11).integers(1, 2**63, _BINS, dtype=np.uint64)
+_EDGES = (np.arange(1, BINS, dtype=np.float64) / BINS * 2.0**64).astype(np.uint64)
+_SEEDS = np.random.default_rng(11).integers(1, 2**63, BINS, dtype=np.uint64)
 #: For each bin, the order in which it looks for a filled one.
-_DONORS = np.argsort(np.random.default_rng(12).random((_BINS, _BINS)), axis=1).astype(np.int16)
+_DONORS = np.argsort(np.random.default_rng(12).random((BINS, BINS)), axis=1).astype(np.int16)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """Bins per band: as many as ``MISSED`` allows, so that few texts below the limit meet.
+
+    At 85% that is 48 bands of 10 bins, which miss about one pair in 37,000; at 80% it is
+    60 bands of 8 bins, which miss one in 61,000.
+    """
+    enough = [rows for rows in range(1, BINS + 1) if (1 - (percent / 100) ** rows) ** (BINS // rows) <= MISSED]
+    return max(enough, default=1)
+
+
+def signature(shingles: np.ndarray, rows: int) -> np.ndarray:
     """Band hashes (one per band) of a non-empty sorted shingle set."""
     firsts = np.concatenate(([0], np.searchsorted(shingles, _EDGES)))
     filled = np.concatenate((firsts[1:], [len(shingles)])) > firsts
-    source = np.arange(_BINS)
+    source = np.arange(BINS)
     empty = np.flatnonzero(~filled)
     source[empty] = _DONORS[empty, filled[_DONORS[empty]].argmax(axis=1)]
     bins = scramble(shingles[firsts[source]] ^ _SEEDS)
-    return scramble(bins.reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+    bands = bins[: BINS // rows * rows].reshape(-1, rows)
+    return scramble(bands.sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
 def set_digest(shingles: np.ndarray) -> int:
@@ -54,7 +63,7 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(scramble(np.array([mixed], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _signed(docs: DataFrame, width: int) -> DataFrame:
+def _signed(docs: DataFrame, width: int, rows: int) -> DataFrame:
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_shingles", T.LongType()),
                            T.StructField("node", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
@@ -64,7 +73,7 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
             for shingles in shingle_sets(_texts(batch.column(1)), width):
                 sizes.append(len(shingles))
                 nodes.append(set_digest(shingles) if len(shingles) else None)
-                bands.append(signature(shingles) if len(shingles) else None)
+                bands.append(signature(shingles, rows) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64()))], names=schema.names)
@@ -150,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     space only, have no shingles, stand alone and are kept. Rows that repeat an id are
     grouped by their own texts.
     """
-    signed = stored(_signed(docs, width), "signatures")
+    signed = stored(_signed(docs, width, band_rows(percent)), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     placed = stored(nodes.select("node", "n", "doc_id", F.posexplode("bands").alias("band", "value"))

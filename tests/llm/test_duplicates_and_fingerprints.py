@@ -1,6 +1,7 @@
 import os
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,14 @@ def test_links_within_a_family_just_below_the_limit(spark):
     assert {row.doc_id: row.component_id for row in found} == {key: key // 2 * 2 if key < 100 else key for key in range(800)}
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 90, 100])
+def test_hardly_a_pair_at_the_limit_misses_every_band(percent):
+    shingles = np.sort(np.random.default_rng(1).integers(0, 2**63, 2000, dtype=np.uint64))
+    rows = near_duplicates.band_rows(percent)
+    bands = len(near_duplicates.signature(shingles, rows))
+    assert (1 - (percent / 100) ** rows) ** bands < 1 / 30_000
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = near_duplicates.drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
