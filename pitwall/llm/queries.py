@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, fingerprints, language, mixing, near_duplicates, personal_data, quality, vectors, warc
+from pitwall.llm import (
+    bpe, clusters, fingerprints, language, mixing, near_duplicates, personal_data, quality, repeats, vectors, warc, whitening,
+)
 from pitwall.llm.storage import stored
 from pitwall.session import run_folder
 
@@ -94,3 +96,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     model = quality.fit_quality(docs, _table(spark, data_dir, "labels"))
     return quality.with_quality(docs, model).select("doc_id", "quality_score", "accepted")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, and what is left without passages of 35 words that occur elsewhere."""
+    cleaned = repeats.remove_repeats(_table(spark, data_dir, "documents"), result=F.sha2("kept", 256))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.col("kept").alias("kept_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, and how tight the clusters are."""
+    found = clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its 32 leading components, scaled to unit variance."""
+    vectors = whitening.whole_vectors(_table(spark, data_dir, "embeddings"))
+    model = whitening.fit_whitening(vectors)
+    found = whitening.whiten(vectors, model)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(found, model)).alias("identity_error"))

@@ -41,9 +41,10 @@ def _powers_up_to(length: int) -> np.ndarray:
     return _powers
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and the first word's index of each text."""
-    encoded = [text.encode("utf-8", "surrogatepass").lower() for text in texts]
+    encoded = [text.encode("utf-8", "surrogatepass") for text in texts]
+    encoded = [text.lower() for text in encoded] if lower else encoded
     data = np.frombuffer(b" " + b" ".join(encoded) + b" ", dtype=np.uint8)
     space = _SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
