@@ -156,6 +156,12 @@ def _without_repeats(near: DataFrame, length: int) -> DataFrame:
     return near.select("doc_id", "text", "seeds", "single").mapInArrow(clean, schema)
 
 
+def _single(found: DataFrame, *hashes: str) -> DataFrame:
+    """For each ``key``, the hashes that occur nowhere else; those of one occurrence name its key."""
+    once = found.groupBy(*hashes).agg(F.count("*").alias("n"), F.bit_xor("key").alias("key")).where("n = 1")
+    return once.groupBy("key").agg(F.collect_list(hashes[0]).alias("single"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, result: Column | None = None) -> DataFrame:
     """Every document without its passages of ``length`` words or more that occur elsewhere.
 
@@ -176,13 +182,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, result: Column | None
     docs = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
     scanned = stored(_with_seeds(docs, length).select("doc_id", "key", "n_words", result, "seeds"), "passages")
     seeds = scanned.select("key", F.explode("seeds").alias("seed"))
-    shared = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    seeded = stored(seeds.join(shared, "seed", "left_semi").groupBy("key").agg(F.collect_set("seed").alias("seeds")), "shared-seeds")
+    own = scanned.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("seeds"))).alias("seeds"))
+    shared = own.join(_single(seeds, "seed"), "key", "left").select(
+        "key", F.when(F.col("single").isNull(), F.col("seeds")).otherwise(F.array_except("seeds", "single")).alias("seeds"))
+    seeded = stored(shared.where(F.size("seeds") > 0), "shared-seeds")
     near = stored(docs.join(seeded, "key"), "seeded-texts")
-    single = (
-        _extended(near, length).groupBy("window", "second").agg(F.count("*").alias("n"), F.bit_xor("key").alias("key"))
-        .where("n = 1").groupBy("key").agg(F.collect_list("window").alias("single"))
-    )
+    single = _single(_extended(near, length), "window", "second")
     cleaned = _without_repeats(near.join(single, "key", "left"), length).select("doc_id", "n_words", "repeats", result)
     untouched = scanned.join(seeded.select("key"), "key", "left_anti")
     nothing = F.array().cast(cleaned.schema["repeats"].dataType).alias("repeats")
