@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.deliveries import latest_copy, of_delivery
 from pitwall.operators.joins import semi_join_null_safe
-from pitwall.plans import analysis, forecast, ingest, laps, marts, quality, reconciliation, refresh, reports, stints
+from pitwall.plans import (
+    analysis, battles, effects, forecast, form, ingest, laps, marts, quality, reconciliation, refresh, reports, stints,
+)
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER
 from pitwall.warehouse import Warehouse, overwrite_table, recreate_table, replace_partitions
@@ -494,3 +496,20 @@ def podium_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Podium chances of every start from 2010 on, learned from the seasons before."""
     feeds = FeedTables(spark, data_dir)
     return forecast.podium_forecast(feeds.raw("results"), feeds.raw("races"), 2010)
+
+
+def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishing scores split into what is due to the driver and to the team's car of the season."""
+    feeds = FeedTables(spark, data_dir)
+    return effects.driver_team_effects(feeds.raw("results"), feeds.raw("races"))
+
+
+def driver_form_at_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every start with the driver's record as it stood on race day."""
+    feeds = FeedTables(spark, data_dir)
+    return form.driver_form_at_race(feeds.raw("results"), feeds.raw("races"))
+
+
+def on_track_battles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of cars within a second of each other for three laps or more."""
+    return battles.on_track_battles(FeedTables(spark, data_dir).raw("lap_times"))
