@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pitwall.operators.deliveries import latest_copy, of_delivery
 from pitwall.operators.joins import semi_join_null_safe
 from pitwall.plans import (
-    analysis, battles, effects, forecast, form, ingest, laps, marts, quality, reconciliation, refresh, reports, stints,
+    analysis, battles, effects, forecast, form, ingest, laps, maintenance, marts, quality, reconciliation, refresh, reports,
+    stints,
 )
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER
@@ -273,6 +274,34 @@ def process_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.process_delivery(wh, ingest.LandedSource(feeds), newest, DATA_SOURCE)
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process every delivery, then take back the newest; the race results as if it had never arrived."""
+    feeds = FeedTables(spark, data_dir)
+    newest = feeds.deliveries()[-1]
+    wh = Warehouse.fresh(spark, "withdraw")
+    refresh.backfill(wh, feeds, newest, DATA_SOURCE)
+    return maintenance.withdraw_delivery(wh, feeds, newest, DATA_SOURCE)
+
+
+def process_missed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process every delivery but the last but one, then that one; the race results as if all had come in order."""
+    feeds = FeedTables(spark, data_dir)
+    deliveries = feeds.deliveries()
+    missed = deliveries[-2:][0]
+    wh = Warehouse.fresh(spark, "missed")
+    if len(deliveries) > 1:
+        refresh.backfill(wh, feeds.without(missed), deliveries[-1], DATA_SOURCE)
+    return maintenance.process_missed_delivery(wh, feeds, missed, DATA_SOURCE)
+
+
+def compact_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process every delivery, then drop superseded rows and merge small files; rows per table."""
+    feeds = FeedTables(spark, data_dir)
+    wh = Warehouse.fresh(spark, "compact")
+    refresh.backfill(wh, feeds, feeds.deliveries()[-1], DATA_SOURCE)
+    return maintenance.compact_tables(wh)
+
+
 # -- reports over current race results -------------------------------------------------------
 
 def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:

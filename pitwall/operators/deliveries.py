@@ -31,9 +31,12 @@ def latest_copy(df: DataFrame, column: str = "file_date") -> DataFrame:
     return df.where(F.col(column) == newest)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date", then: str | None = None) -> DataFrame:
     """For every key value (NULL being one value), keep the rows of its latest delivery.
 
+    Among rows of that delivery, those where the column ``then`` is 1 come before those
+    where it is 0.
+
     The newest delivery per key is found with a grouped ``max`` over the
     delivery date (a fixed-width DATE, so Spark uses a hash aggregate that is
     partially computed before the shuffle; a key holding a large share of the
@@ -43,6 +46,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date"
     """
     aliases = [f"__key{i}" for i in range(len(keys))]
     delivered = F.col(column).cast("date")  # a label that is no date stops the job
+    if then is not None:
+        delivered = F.unix_date(delivered) * 2 + F.col(then)
     newest = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
                 .agg(F.max(delivered).alias("__newest")))
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, aliases)]

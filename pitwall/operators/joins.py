@@ -64,9 +64,9 @@ def race_results_join(results: DataFrame, races: DataFrame, circuits: DataFrame,
     return joined.withColumn("created_date", audit_time(created_at)).select(*RACE_RESULTS_COLUMNS)
 
 
-def semi_join_null_safe(df: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``columns`` occur in ``keys``, NULL matching NULL."""
+def semi_join_null_safe(df: DataFrame, keys: DataFrame, columns: Sequence[str], keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` occur in ``keys`` (or, without ``keep``, don't), NULL matching NULL."""
     aliases = [f"__sj{i}" for i in range(len(columns))]
     right = keys.select(*[F.col(c).alias(a) for c, a in zip(columns, aliases)])
     cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(columns, aliases)]
-    return df.join(right, on=cond, how="left_semi")
+    return df.join(right, on=cond, how="left_semi" if keep else "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
 from pitwall.operators.deliveries import latest_copy, latest_per_key
-from pitwall.operators.joins import race_results_join
+from pitwall.operators.joins import race_results_join, semi_join_null_safe
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.tables import FeedTables
 
@@ -43,16 +43,21 @@ def race_results_for_delivery(feeds: FeedTables, file_date: str,
     return _joined_history(feeds, feeds.conformed("results", file_date), file_date, created_at)
 
 
-def current_race_results(feeds: FeedTables, up_to: str | None = None,
-                         created_at: dt.datetime | None = None) -> DataFrame:
+def current_race_results(feeds: FeedTables, up_to: str | None = None, created_at: dt.datetime | None = None,
+                         races: DataFrame | None = None) -> DataFrame:
     """Race results as stored after refreshing every delivery (up to ``up_to``) in order.
 
+    With ``races``, only those whose ``race_id`` it holds are joined.
+
     Per race, the rows of the latest delivery that produced any joined row are current,
     so a delivery whose rows for a race all fail to join leaves the earlier rows in place.
     The latest delivery comes from a window over the race: a race has few rows, and
     results without a race never join.
     """
-    joined = _joined_history(feeds, feeds.conformed("results", up_to=up_to), up_to, created_at)
+    results = feeds.conformed("results", up_to=up_to)
+    if races is not None:
+        results = semi_join_null_safe(results, races, ["race_id"])
+    joined = _joined_history(feeds, results, up_to, created_at)
     newest = F.max("file_date").over(Window.partitionBy("race_id"))
     return joined.withColumn("__newest", newest).where("file_date = __newest").drop("__newest")
 

@@ -27,7 +27,7 @@ from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 from pitwall.sources.readers import validate_delivery_date
 from pitwall.warehouse import (
-    ALL_TABLES, PRESENTATION_TABLES, Warehouse, overwrite_table, recreate_table, replace_partitions, table_counts,
+    ALL_TABLES, PRESENTATION_TABLES, Warehouse, drop_partition, overwrite_table, recreate_table, replace_partitions, table_counts,
 )
 
 
@@ -39,6 +39,9 @@ def refresh_race_results(wh: Warehouse, file_date: str,
         results, wh.read("processed", "races"), wh.read("processed", "circuits"),
         wh.read("processed", "drivers"), wh.read("processed", "constructors"),
         created_at=created_at)
+    if wh.exists("presentation", "race_results") and wh.read_delivery("presentation", "race_results", file_date).head(1):
+        # Of an earlier refresh nothing must stay, even if no row joins any more.
+        drop_partition(wh.spark, wh.table("presentation", "race_results"), "file_date", file_date)
     store_race_results(wh, rows)
 
 

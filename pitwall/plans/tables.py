@@ -17,9 +17,14 @@ class FeedTables:
     on or before a date, which is the state after processing them in order.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, without: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.left_out = without
+
+    def without(self, file_date: str) -> FeedTables:
+        """The same feeds as if one delivery had never arrived."""
+        return FeedTables(self.spark, self.root, without=file_date)
 
     def path(self, feed: str) -> str:
         return f"{self.root}/{feed}.parquet"
@@ -28,6 +33,8 @@ class FeedTables:
         df = read_landed(self.spark, self.path(feed), feed, file_date)
         if up_to is not None:
             df = df.where(F.col("file_date") <= F.lit(up_to))
+        if self.left_out is not None:
+            df = df.where(F.col("file_date") != F.lit(self.left_out))
         return df
 
     def conformed(self, feed: str, file_date: str | None = None, up_to: str | None = None,

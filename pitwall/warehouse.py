@@ -13,18 +13,24 @@ the only place that writes:
 
 Tables of races are stored by delivery, a few dozen folders a year. A delivery that
 sends a race again supersedes its earlier rows when the table is read, so no
-stored race is ever rewritten for another's sake.
+stored race is ever rewritten for another's sake. Beside such a table may lie a second
+one, ``<name>_merged``, with rows of many deliveries: ``compact`` moves all current rows
+there and drops the superseded ones, and ``restate`` corrects single races there. It is
+written anew as a further generation before the older files go, so a stop in between
+leaves readers with the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.conform import align_to_columns, partition_column_last, processed_columns
 from pitwall.operators.deliveries import latest_per_key, of_delivery
-from pitwall.operators.joins import RACE_RESULTS_COLUMNS
+from pitwall.operators.joins import RACE_RESULTS_COLUMNS, semi_join_null_safe
 from pitwall.session import run_folder
 from pitwall.sources.feeds import FEED_ORDER, FEEDS, Feed, feed as feed_by_name
 
@@ -73,7 +79,12 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{self.location(layer)}'")
         for layer, name in ALL_TABLES:
-            self.attach(layer, name)
+            if (layer, name) in BY_DELIVERY and self.attach(layer, f"{name}_merged") and not self.attach(layer, name):
+                merged = self.spark.table(self.table(layer, f"{name}_merged")).schema.fields[:-1]
+                fields = {field.name: field.dataType.simpleString() for field in merged if field.name != "file_date"}
+                self._define(layer, name, fields | {"file_date": "string"}, "file_date")
+            else:
+                self.attach(layer, name)
 
     def attach(self, layer: str, name: str) -> bool:
         """Register one stored table if the session doesn't know it; whether it exists then."""
@@ -89,14 +100,17 @@ class Warehouse:
         # Partition values are typed by their looks; a delivery date is text everywhere.
         types = {field.name: "string" if field.name == "file_date" else field.dataType.simpleString()
                  for field in stored.schema.fields}
-        folder = next((c for c in ("file_date", "race_year") if stored.columns[-1] == c and self._is_folder(stored, c)), None)
+        folder = next((c for c in ("file_date", "race_year", "generation") if stored.columns[-1] == c and self._is_folder(stored, c)), None)
+        self._define(layer, name, types, folder)
+        return True
+
+    def _define(self, layer: str, name: str, types: dict[str, str], folder: str | None) -> None:
         table = self.table(layer, name)
         self.spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{c}` {t}' for c, t in types.items())}) USING parquet "
                        f"OPTIONS (partitionOverwriteMode 'dynamic') "
-                       + (f"PARTITIONED BY ({folder}) " if folder else "") + f"LOCATION '{path}'")
+                       + (f"PARTITIONED BY ({folder}) " if folder else "") + f"LOCATION '{self.location(layer)}/{name}'")
         if folder:
             self.spark.sql(f"MSCK REPAIR TABLE {table}")
-        return True
 
     @staticmethod
     def _is_folder(stored: DataFrame, column: str) -> bool:
@@ -120,13 +134,77 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The table's current rows: per race, those of the latest delivery that sent it."""
-        rows = self.spark.table(self.table(layer, name))
-        columns = BY_DELIVERY.get((layer, name))
-        return rows if columns is None else latest_per_key(rows, ["race_id"]).select(*columns)
+        if (layer, name) not in BY_DELIVERY:
+            return self.spark.table(self.table(layer, name))
+        return self._latest(layer, name, lambda rows: rows)
 
     def read_delivery(self, layer: str, name: str, file_date: str) -> DataFrame:
-        """Rows one delivery left in a table stored by delivery; only its folder is read."""
-        return of_delivery(self.spark.table(self.table(layer, name)), file_date).select(*BY_DELIVERY[layer, name])
+        """Rows one delivery left in a table stored by delivery; only its folder is read.
+
+        Of a delivery that has been merged with others, only rows that were current then are left.
+        """
+        of_one = lambda rows: of_delivery(rows, file_date)
+        if self._merged(layer, name) is None:
+            return of_one(self.spark.table(self.table(layer, name))).select(*BY_DELIVERY[layer, name])
+        return self._latest(layer, name, of_one)
+
+    def _latest(self, layer: str, name: str, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows, merged, again = chosen(self.spark.table(self.table(layer, name))), self._merged(layer, name), None
+        if merged is not None:
+            # A delivery that lies in its own folder was loaded again after it was merged.
+            again = "__again"
+            rows = rows.withColumn(again, F.lit(1)).unionByName(chosen(merged).withColumn(again, F.lit(0)))
+        return latest_per_key(rows, ["race_id"], then=again).select(*BY_DELIVERY[layer, name])
+
+    def _generations(self, layer: str, name: str) -> list[int]:
+        table = self.table(layer, f"{name}_merged")
+        if not self.spark.catalog.tableExists(table):
+            return []
+        return sorted(int(row[0].split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect())
+
+    def _merged(self, layer: str, name: str) -> DataFrame | None:
+        """Rows of many deliveries kept together, or None if there never were any."""
+        generations = self._generations(layer, name)
+        if not generations:
+            return None
+        rows = self.spark.table(self.table(layer, f"{name}_merged"))
+        return rows.where(F.col("generation") == generations[-1]).drop("generation")
+
+    def _store_merged(self, layer: str, name: str, rows: DataFrame, deliveries: Iterable[str]) -> None:
+        """Store the next generation, and only then drop the one before and the folders of ``deliveries``."""
+        table, generations = self.table(layer, f"{name}_merged"), self._generations(layer, name)
+        following = generations[-1] + 1 if generations else 1
+        replace_partitions(rows.withColumn("generation", F.lit(following)), table, "generation")
+        for generation in generations:
+            drop_partition(self.spark, table, "generation", generation)
+        for file_date in deliveries:
+            drop_partition(self.spark, self.table(layer, name), "file_date", file_date)
+
+    def compact(self, layer: str, name: str) -> None:
+        """Drop superseded rows and merge the rest into files of even size; readers see no change.
+
+        Tables that are not stored by delivery are written in full each time and have
+        neither. After a stop, running it again finishes the work.
+        """
+        if (layer, name) in BY_DELIVERY and self.exists(layer, name):
+            stored = self.spark.table(self.table(layer, name)).select("file_date").distinct().collect()  # one per delivery
+            if stored:
+                self._store_merged(layer, name, self.read(layer, name), [row.file_date for row in stored])
+
+    def restate(self, layer: str, name: str, races: DataFrame, rows: DataFrame, deliveries: Iterable[str]) -> None:
+        """Give ``races`` the rows in ``rows``, and drop the folders of ``deliveries``.
+
+        ``races`` must hold the ``race_id`` of everything those deliveries brought.
+        """
+        merged = self._merged(layer, name)
+        if merged is not None:
+            rows = rows.unionByName(semi_join_null_safe(merged, races, ["race_id"], keep=False))
+        self._store_merged(layer, name, rows, deliveries)
+
+    def stored_rows(self, layer: str, name: str) -> int:
+        """Rows in all files of a table, current or not."""
+        tables = [self.table(layer, part) for part in (name, f"{name}_merged") if self.exists(layer, part)]
+        return sum(self.spark.table(table).count() for table in tables)
 
     def refresh_tables(self) -> None:
         """Drop cached file listings of every table, after another session rewrote them."""
@@ -174,6 +252,13 @@ def replace_partitions(df: DataFrame, table: str, partition_by: str) -> None:
     aligned.write.insertInto(table, overwrite=True)
 
 
+def drop_partition(spark: SparkSession, table: str, partition_by: str, value: object) -> None:
+    """Remove one partition's rows and files, by putting nothing in their place."""
+    columns = [field for field in spark.table(table).schema.fields if field.name != partition_by]
+    nothing = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_by} = '{value}') SELECT {nothing} WHERE false")
+
+
 def recreate_table(df: DataFrame, table: str) -> None:
     """Drop the table if it exists, then store ``df`` as a new Parquet table."""
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")

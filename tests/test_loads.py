@@ -127,3 +127,13 @@ def test_layer_reset_only_touches_its_own_layer(spark, golden_dir, tmp_path):
     assert outside.exists()
     with pytest.raises(ValueError):
         wh.reset("raw")
+
+
+def test_refresh_leaves_no_row_that_joins_no_more(spark, golden_dir):
+    feeds = FeedTables(spark, golden_dir)
+    wh = Warehouse.fresh(spark, "test-unjoined")
+    refresh.replay(wh, ingest.LandedSource(feeds), [D1, D2], "test")
+    drivers = feeds.raw("drivers", D2).withColumn("driverId", F.col("driverId") + 50)
+    ingest.load_feed(wh, "drivers", drivers, D2, "test")
+    refresh.refresh_race_results(wh, D2)
+    assert {row.file_date for row in wh.read("presentation", "race_results").collect()} == {D1}
