@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from pitwall.llm.batches import text_blocks
 
-#: Characters encoded in one go, and distinct pieces of text remembered per worker.
+#: Characters encoded in one go, and distinct pieces of text, and their characters, remembered per worker.
 BLOCK_CHARS = 2_000_000
-MEMO_PIECES = 700_000
+MEMO_PIECES, MEMO_CHARS = 700_000, 20_000_000
 
 _NO_RANK = np.int64(2**62)
 
@@ -74,6 +74,7 @@ class WordBpe:
     def forget(self) -> None:
         """Empty the memo of encoded pieces of text."""
         self.index: dict[str, int] = {}
+        self.remembered = 0
         self.ids = np.empty(0, dtype=np.int32)
         self.starts, self.lengths = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
 
@@ -152,6 +153,7 @@ class WordBpe:
 
     def remember(self, pieces: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
         self.index.update(zip(pieces, range(len(self.index), len(self.index) + len(pieces))))
+        self.remembered += sum(map(len, pieces))
         self.starts = np.concatenate((self.starts, len(self.ids) + bounds[:-1]))
         self.lengths = np.concatenate((self.lengths, np.diff(bounds)))
         self.ids = np.concatenate((self.ids, ids))
@@ -167,7 +169,7 @@ class WordBpe:
         for text in texts:
             pieces += text.replace("\n", " ").split(" ")
             counts.append(len(pieces))
-        if len(self.index) > MEMO_PIECES:
+        if len(self.index) > MEMO_PIECES or self.remembered > MEMO_CHARS:
             self.forget()
         new = set(pieces).difference(self.index)
         special = [piece for piece in new if self.added.search(piece)] if any(map(self.added.search, texts)) else []

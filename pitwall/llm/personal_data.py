@@ -2,9 +2,10 @@
 
 Four kinds (email, ip, card, phone) have exact patterns and are always reported. Looser
 candidates (access secrets, local phone numbers) are judged: three labelers, by shape, by
-a list of telling words nearby and by the characters around, vote on every span.
-Expectation-maximisation over the counts of equal votes estimates how reliable each
+gazetteers of key issuers and field names, and by the characters before, vote on every
+span. Expectation-maximisation over the counts of equal votes estimates how reliable each
 labeler is, and its soft labels train a naive Bayes classifier over the span's features.
+A labeler's yes never counts against a span.
 
 Everything runs as column expressions; the driver sees one count per combination of
 votes and features, a few thousand rows at most whatever the corpus.
@@ -13,6 +14,7 @@ votes and features, a few thousand rows at most whatever the corpus.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"[0-9](?:[\x20-]?+[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "local_phone": r"(?<![0-9+().-])(?<![0-9+)] )\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{20,}+",
@@ -35,13 +37,18 @@ KINDS = tuple(PATTERNS)
 _MAY_HOLD = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "local_phone": "[0-9]", "secret": "[0-9]"}
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _SHAPES = {
-    "email": r"\.[A-Za-z]{2,}$", "ip": r"^[1-9]", "card": r"^[3-6]", "phone": r"[0-9]{4}$",
-    "local_phone": r"^\(?[2-9]", "secret": r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_+/-]{24,})$",
+    "local_phone": r"^\(?[2-9]",
+    "secret": r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|[0-9A-Z]{20,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_+/-]{24,})$",
 }
-_WORDS = {
-    "email": "mail|contact|write|from|to", "ip": "ip|address|host|server|login", "card": "card|visa|credit|payment|amex",
-    "phone": "phone|tel|call|mobile|fax|sms", "local_phone": "phone|tel|call|mobile|fax|sms",
-    "secret": "token|key|secret|password|passwd|bearer|auth|credential",
+#: How access keys of well-known issuers begin.
+KEY_ISSUERS = ("AKIA", "ASIA", "AIza", "eyJ", "gho_", "ghp_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_", "pk_live_", "pypi-",
+               "sk-", "sk_live_", "sk_test_", "whsec_", "xoxb-", "xoxp-")
+#: What the field before a span may be called, in English, French, German and Spanish.
+FIELDS = {
+    "local_phone": ("appel", "call", "cell", "dial", "fax", "handy", "hotline", "llame", "mobil", "mobile", "móvil", "office", "phone",
+                    "portable", "rufnummer", "sms", "tel", "telefon", "telephone", "téléphone", "teléfono", "text", "whatsapp"),
+    "secret": ("apikey", "auth", "authorization", "bearer", "clave", "contraseña", "credential", "credentials", "key", "kennwort",
+               "passwd", "password", "passwort", "pwd", "schlüssel", "secret", "token"),
 }
 #: Characters before a span that the labelers read.
 _BEFORE = 24
@@ -64,8 +71,20 @@ def _valid(kind: str, value: Column) -> Column:
     return digits.between(8, 15) if kind == "phone" else F.lit(True)
 
 
+#: Spans placed one after another; blocks of them are placed on their own.
+_BLOCK = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _found(kind: str, text: Column) -> Column:
-    """Spans of one kind: the lengths of the matches and of the text between them add up."""
+    """Spans of one kind: the lengths of the matches and of the text between them add up.
+
+    Adding a span copies those before it, so they are added up block by block.
+    """
     pattern = PATTERNS[kind]
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.zip_with(hits, F.split(text, pattern, -1), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
@@ -78,20 +97,30 @@ def _found(kind: str, text: Column) -> Column:
                         F.right(piece["gap"], F.lit(_BEFORE)).alias("before"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    placed = F.aggregate(F.filter(pieces, lambda piece: piece["hit"].isNotNull()),
-                         F.struct(F.lit(0).alias("at"), nothing.alias("spans")), place, lambda state: state["spans"])
-    valid = F.filter(placed, lambda span: _valid(kind, span["value"]))
+    def place_block(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), nothing.alias("spans")), place, lambda state: state["spans"])
+
+    def place_all(blocks: Column) -> Column:
+        length = lambda block: F.aggregate(block, F.lit(0), lambda total, piece: total + F.length(piece["gap"]) + F.length(piece["hit"]))
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda starts, block: F.array_append(starts, F.element_at(starts, -1) + length(block)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), place_block))
+
+    blocks = _once(F.filter(pieces, lambda piece: piece["hit"].isNotNull()), lambda pieces: F.transform(
+        F.sequence(F.lit(0), F.size(pieces), F.lit(_BLOCK)), lambda first: F.slice(pieces, first + 1, _BLOCK)))
+    valid = F.filter(_once(blocks, place_all), lambda span: _valid(kind, span["value"]))
     return F.when(text.rlike(_MAY_HOLD[kind]), valid).otherwise(nothing)
 
 
 def _features(span: Column) -> Column:
-    """The span without its text, with the labelers' votes and the classifier's features."""
-    shape = F.coalesce(*[F.when(span["kind"] == kind, span["value"].rlike(shape)) for kind, shape in _SHAPES.items()])
-    words = F.coalesce(*[F.when(span["kind"] == kind, F.lower(span["before"]).rlike(rf"\b(?:{words})\b")) for kind, words in _WORDS.items()])
+    """The span without its text, with the labelers' votes (none for exact patterns) and the classifier's features."""
+    judged = lambda of: F.coalesce(*[F.when(span["kind"] == kind, of(kind)) for kind in _SHAPES]).cast("int")
+    words = F.split(F.lower(span["before"]), r"[^\p{L}]+")
+    issued = lambda kind: F.lit(kind == "secret") & span["value"].rlike("^(?:" + "|".join(KEY_ISSUERS) + ")")
     size = F.least(F.length(span["value"]) / 4, F.lit(12)).cast("int")
     return F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-                    shape.cast("int").alias("shape"), words.cast("int").alias("words"),
-                    span["before"].rlike("[=:(\"'<]\\s*$").cast("int").alias("marks"), size.alias("size"))
+                    judged(lambda kind: span["value"].rlike(_SHAPES[kind])).alias("shape"),
+                    judged(lambda kind: issued(kind) | F.arrays_overlap(words, F.array(*map(F.lit, FIELDS[kind])))).alias("listed"),
+                    judged(lambda kind: span["before"].rlike("[=:(\"'<]\\s*$")).alias("marks"), size.alias("size"))
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
@@ -120,7 +149,7 @@ class SpanClassifier:
         return span["kind"].isin(*BASE) | (odds > 0)
 
 
-_LABELERS = ("shape", "words", "marks")
+_LABELERS = ("shape", "listed", "marks")
 _FEATURES = ("kind", "size")
 #: What is assumed of a labeler before any span is seen: how often it says yes to real
 #: personal data and to anything else, with the weight of this many spans.
@@ -129,28 +158,27 @@ _YES_IF_REAL, _YES_IF_NOT, _ASSUMED = 0.7, 0.2, 2
 
 def fit_spans(spotted: DataFrame, rounds: int = 20) -> SpanClassifier:
     """Fit on the ``candidates`` of all documents; without any to judge it adds none."""
-    spans = spotted.select(F.explode("candidates").alias("span")).select("span.*")
-    names = (*_LABELERS, *_FEATURES)
-    rows = [row.asDict() for row in spans.groupBy(*names).agg(F.count("*").alias("n")).collect()]
-    judged = [row for row in rows if row["kind"] not in BASE]
+    spans = spotted.select(F.explode("candidates").alias("span")).select("span.*").where(~F.col("kind").isin(*BASE))
+    judged = [row.asDict() for row in spans.groupBy(*_LABELERS, *_FEATURES).agg(F.count("*").alias("n")).collect()]
     if not judged:
         return SpanClassifier(-1.0, {})
-    for row in rows:  # spans with an exact pattern are known to be real and anchor the estimate
-        row["real"] = 1.0 if row["kind"] in BASE else (1 + sum(row[name] for name in _LABELERS)) / (2 + len(_LABELERS))
+    for row in judged:  # to begin with, labelers count alike
+        row["real"] = (1 + sum(row[name] for name in _LABELERS)) / (2 + len(_LABELERS))
 
-    def share(among: list[dict], real: bool, name: str, value: object, assumed: float) -> float:
+    def share(real: bool, name: str, value: object, assumed: float) -> float:
         weight = lambda row: row["n"] * (row["real"] if real else 1 - row["real"])
-        return (assumed * _ASSUMED + sum(weight(row) for row in among if row[name] == value)) / (_ASSUMED + sum(map(weight, among)))
+        return (assumed * _ASSUMED + sum(weight(row) for row in judged if row[name] == value)) / (_ASSUMED + sum(map(weight, judged)))
+
+    def table(name: str, if_real: dict, if_not: dict) -> dict[str, float]:
+        return {str(value): math.log(share(True, name, value, if_real[value]) / share(False, name, value, if_not[value])) for value in if_real}
 
-    def table(among: list[dict], name: str, if_real: dict, if_not: dict) -> dict[str, float]:
-        return {str(value): math.log(share(among, True, name, value, if_real[value]) / share(among, False, name, value, if_not[value]))
-                for value in if_real}
+    def votes(name: str) -> dict[str, float]:
+        odds = table(name, {1: _YES_IF_REAL, 0: 1 - _YES_IF_REAL}, {1: _YES_IF_NOT, 0: 1 - _YES_IF_NOT})
+        return {"1": max(odds["1"], 0.0), "0": min(odds["0"], 0.0)}
 
     def fitted() -> SpanClassifier:
         yes, no = (sum(row["n"] * (row["real"] if real else 1 - row["real"]) for row in judged) for real in (True, False))
-        votes = lambda yes_share: {1: yes_share, 0: 1 - yes_share}
-        return SpanClassifier(math.log((yes + 1) / (no + 1)),
-                              {name: table(rows, name, votes(_YES_IF_REAL), votes(_YES_IF_NOT)) for name in _LABELERS})
+        return SpanClassifier(math.log((yes + 1) / (no + 1)), {name: votes(name) for name in _LABELERS})
 
     for _ in range(rounds):
         labelers = fitted()
@@ -160,7 +188,7 @@ def fit_spans(spotted: DataFrame, rounds: int = 20) -> SpanClassifier:
     final = fitted()
     for name in _FEATURES:
         even = dict.fromkeys({row[name] for row in judged}, 1 / len({row[name] for row in judged}))
-        final.tables[name] = table(judged, name, even, even)
+        final.tables[name] = table(name, even, even)
     return final
 
 

@@ -42,15 +42,15 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     the code-point ranges to learn from in ``chosen_mask`` and ``rejected_mask``.
     ``prompt_turns`` counts the shared turns.
 
-    A turn number that a side repeats counts once, with the smallest role and text, so
-    copies collapse before any data moves. Null roles and texts count as empty. Rows
-    without a pair, side or turn number are left out. A side without turns, or wholly
-    shared, has an empty completion.
+    Turns equal in number, role and text are copies of one. Others that share a number all
+    stay, by role and text. Null roles and texts count as empty. Rows without a pair, side
+    or turn number are left out. A side without turns, or wholly shared, has an empty
+    completion.
     """
     empty = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
     said = (
         turns.where("pair_id is not null and chosen is not null and turn is not null")
-        .groupBy("pair_id", "turn", "chosen").agg(F.min(F.struct(empty("role"), empty("text"))).alias("said"))
+        .select("pair_id", "turn", "chosen", F.struct(empty("role"), empty("text")).alias("said")).distinct()
     )
     side = lambda chosen: F.transform(
         F.array_sort(F.collect_list(F.when(F.col("chosen") == chosen, F.struct("turn", "said")))), lambda turn: turn["said"])

@@ -79,6 +79,14 @@ def test_preferences_share_their_first_turns(spark):
     assert len(rows) == 3
 
 
+def test_turns_that_share_a_number_all_stay(spark):
+    # Made-up conversation: two turns of the chosen side have number 1.
+    turns = [(1, True, 0, "user", "Hi"), (1, True, 1, "user", "More"), (1, True, 1, "assistant", "Yes"), (1, True, 1, "assistant", "Yes"),
+             (1, False, 0, "user", "Hi"), (1, False, 1, "assistant", "No")]
+    row = preferences.format_preferences(spark.createDataFrame(turns, "pair_id long, chosen boolean, turn int, role string, text string")).first()
+    assert (row.prompt_turns, row.chosen) == (1, "<|assistant|>\nYes<|end|>\n<|user|>\nMore<|end|>\n")
+
+
 def test_quality_on_documents_it_never_saw(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
