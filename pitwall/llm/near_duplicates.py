@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from pitwall.llm.components import join_components
 from pitwall.llm.shingles import scramble, shingle_sets
-from pitwall.llm.storage import sent_if_small, stored
+from pitwall.llm.storage import stored
 
 #: Bins of a signature, and the share of pairs just at the limit that may miss each other in every band.
 BINS, MISSED = 480, 1 / 32_000
@@ -167,7 +167,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(placed.join(stored(shared, "bucket-sizes"), "bucket"), "bucket-members")
 
-    reps = sent_if_small(stored(members.select("doc_id").distinct(), "representatives"))
+    # Texts meet ids by a sort-merge join at every size, so disk use grows evenly with the texts.
+    reps = stored(members.select("doc_id").distinct(), "representatives").hint("merge")
     sets = stored(_sets(docs.join(reps, docs["doc_id"].eqNullSafe(reps["doc_id"]), "left_semi"), width)
                   .dropDuplicates(["node"]), "shingle-sets")
     labels = stored(members.select("node", F.col("node").alias("root")).distinct(), "component-labels")
@@ -208,10 +209,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Of rows that repeat both id and text one stays.
     """
     groups = stored(near_duplicate_groups(docs, width, percent), "near-duplicates")
-    dropped = sent_if_small(stored(
-        groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id"), "dropped"))
+    ids = stored(groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "copies")
+    dropped, repeated = ids.where("not kept").select("doc_id").hint("merge"), ids.where("kept").select("doc_id")
     kept = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
-    repeated = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     same = kept["doc_id"].eqNullSafe(repeated["doc_id"])
     return kept.join(repeated, same, "left_anti").unionByName(
         kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitwall.session import run_folder
 
@@ -21,15 +20,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-#: Ids sent to every executor at most, about 100 MB there.
-BROADCAST_IDS = 2_000_000
-
-
-def sent_if_small(ids: DataFrame) -> DataFrame:
-    """A table of single ids, broadcast if it has few enough rows.
-
-    Joined to whole documents, this saves shuffling all their texts. A larger table is
-    joined by a shuffle, with the same result.
-    """
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
