@@ -14,7 +14,7 @@ from pitwall.operators.deliveries import latest_copy, of_delivery
 from pitwall.operators.joins import semi_join_null_safe
 from pitwall.plans import (
     analysis, battles, effects, forecast, form, ingest, laps, maintenance, marts, quality, reconciliation, refresh, reports,
-    stints,
+    scales, stints,
 )
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER
@@ -542,3 +542,9 @@ def driver_form_at_race(spark: SparkSession, data_dir: str) -> DataFrame:
 def on_track_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of cars within a second of each other for three laps or more."""
     return battles.on_track_battles(FeedTables(spark, data_dir).raw("lap_times"))
+
+
+def champions_under_other_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champions of every season under every season's points scale."""
+    feeds = FeedTables(spark, data_dir)
+    return scales.champions_under_other_points(feeds.raw("results"), feeds.raw("races"))

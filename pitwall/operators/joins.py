@@ -19,15 +19,15 @@ RACE_RESULTS_COLUMNS = [
 
 def race_results_join(results: DataFrame, races: DataFrame, circuits: DataFrame,
                       drivers: DataFrame, constructors: DataFrame, *,
-                      copies: Mapping[str, Sequence[str]] | None = None,
+                      copies: Mapping[str, Mapping[str, str]] | None = None,
                       created_at: dt.datetime | None = None) -> DataFrame:
     """Join processed results to races, circuits, drivers and teams (all inner joins).
 
-    Inputs are processed-layer frames. With ``copies``, the delivery dates of each
-    dimension, every result only meets the latest copies up to its own delivery
-    (the date is part of each join key), which lets one pass over a history of
-    deliveries reproduce what each delivery's refresh saw. Unmatched results are
-    dropped and NULL keys never match. Only the columns the output needs are read.
+    Inputs are processed-layer frames. With ``copies``, each dimension's copy in force at
+    every delivery of results, a result only meets those copies (the date is part of each
+    join key), which lets one pass over a history of deliveries reproduce what each
+    delivery's refresh saw. Unmatched results are dropped and NULL keys never match. Only
+    the columns the output needs are read.
     """
     fact = results.select(
         F.col("race_id").alias("__race"), F.col("driver_id").alias("__driver"),
@@ -52,8 +52,9 @@ def race_results_join(results: DataFrame, races: DataFrame, circuits: DataFrame,
         cond = F.col(left_key) == F.col(right_key)
         if copies is None:
             return cond
-        dates = F.array(*map(F.lit, copies[dimension])).cast("array<string>")
-        in_force = F.array_max(F.filter(dates, lambda date: date <= F.col("file_date")))
+        in_force = F.col("file_date")
+        if any(date != copy for date, copy in copies[dimension].items()):
+            in_force = F.create_map(*[F.lit(date) for item in copies[dimension].items() for date in item])[in_force]
         return cond & (in_force == F.col(right_fd))
 
     joined = (fact

@@ -32,7 +32,7 @@ def _joined_history(feeds: FeedTables, results: DataFrame, up_to: str | None,
     A delivery that lacks a dimension meets the copy of the latest delivery before it
     that had one, which is what the processed layer holds at that time.
     """
-    copies = {name: feeds.copy_dates(name) for name in _DIMENSIONS}
+    copies = feeds.copies_in_force("results", _DIMENSIONS)
     frames = [feeds.conformed(name, up_to=up_to) for name in _DIMENSIONS]
     return race_results_join(results, *frames, copies=copies, created_at=created_at)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +60,13 @@ class FeedTables:
         rows = self.raw(feed).select("file_date").where(F.col("file_date").isNotNull()).distinct().collect()
         return sorted(row.file_date for row in rows)
 
+    def copies_in_force(self, fact: str, dimensions: Sequence[str]) -> dict[str, dict[str, str]]:
+        """For each dimension, which copy was the latest when each delivery of ``fact`` came in."""
+        parts = [self.raw(name).select(F.lit(name).alias("feed"), "file_date") for name in (fact, *dimensions)]
+        found = reduce(DataFrame.unionByName, parts).where(F.col("file_date").isNotNull()).distinct().collect()  # one row per feed and delivery
+        dates = {name: sorted(row.file_date for row in found if row.feed == name) for name in (fact, *dimensions)}
+        return {name: {date: dates[name][at - 1] for date in dates[fact] if (at := bisect_right(dates[name], date))} for name in dimensions}
+
     def latest(self, feed: str) -> str | None:
         """Newest delivery date of one feed."""
         return self.raw(feed).agg(F.max("file_date")).first()[0]
