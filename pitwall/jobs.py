@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pitwall.operators.deliveries import latest_copy, of_delivery
 from pitwall.operators.joins import semi_join_null_safe
 from pitwall.plans import (
-    analysis, battles, effects, forecast, form, ingest, laps, maintenance, marts, quality, reconciliation, refresh, reports,
-    scales, stints,
+    analysis, battles, effects, forecast, form, ingest, laps, maintenance, marts, phases, quality, reconciliation, refresh,
+    reports, scales, stints,
 )
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER
@@ -548,3 +548,8 @@ def champions_under_other_points(spark: SparkSession, data_dir: str) -> DataFram
     """The champions of every season under every season's points scale."""
     feeds = FeedTables(spark, data_dir)
     return scales.champions_under_other_points(feeds.raw("results"), feeds.raw("races"))
+
+
+def race_phase_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pace of a whole race changes, such as slow laps behind a safety car or rain."""
+    return phases.race_phase_changes(FeedTables(spark, data_dir).raw("lap_times"))

@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.deliveries import latest_copy
-from pitwall.operators.joins import race_results_join, semi_join_null_safe
+from pitwall.operators.joins import race_results_join
 from pitwall.plans import marts
 from pitwall.plans.ingest import DeliverySource, ingest_batch
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 from pitwall.sources.readers import validate_delivery_date
 from pitwall.warehouse import (
-    ALL_TABLES, PRESENTATION_TABLES, Warehouse, drop_partition, overwrite_table, recreate_table, replace_partitions, table_counts,
+    ALL_TABLES, FILE_ORDER, PRESENTATION_TABLES, Warehouse, drop_partition, overwrite_table, recreate_table, replace_partitions,
+    table_counts,
 )
 
 
@@ -47,7 +48,7 @@ def refresh_race_results(wh: Warehouse, file_date: str,
 
 def store_race_results(wh: Warehouse, rows: DataFrame) -> None:
     """Store the delivery's race results; they supersede earlier rows of the same races."""
-    replace_partitions(rows, wh.table("presentation", "race_results"), "file_date")
+    replace_partitions(rows, wh.table("presentation", "race_results"), "file_date", FILE_ORDER["race_results"])
 
 
 def touched_seasons(wh: Warehouse, file_date: str) -> DataFrame:
@@ -55,11 +56,20 @@ def touched_seasons(wh: Warehouse, file_date: str) -> DataFrame:
     return wh.read_delivery("presentation", "race_results", file_date).select("race_year").distinct()
 
 
+def results_of_touched_seasons(wh: Warehouse, file_date: str) -> DataFrame:
+    """Current race results of the seasons that one delivery touched.
+
+    The seasons are a filter of the scan, and the stored files are sorted by season, so
+    other seasons' results are skipped.
+    """
+    seasons = [row.race_year for row in touched_seasons(wh, file_date).collect()]  # at most one row per season
+    touched = F.col("race_year").isin([season for season in seasons if season is not None])
+    return wh.read("presentation", "race_results").where(touched | F.col("race_year").isNull() if None in seasons else touched)
+
+
 def refresh_driver_standings(wh: Warehouse, file_date: str) -> None:
     """Recompute driver standings for the touched seasons only; other seasons keep their rows."""
-    current = wh.read("presentation", "race_results")
-    affected = semi_join_null_safe(current, touched_seasons(wh, file_date), ["race_year"])
-    replace_partitions(marts.driver_standings(affected),
+    replace_partitions(marts.driver_standings(results_of_touched_seasons(wh, file_date)),
                        wh.table("presentation", "driver_standings"), "race_year")
 
 
@@ -128,7 +138,7 @@ def backfill_presentation(wh: Warehouse, feeds: FeedTables, up_to: str,
     """Write the presentation tables as they stand after refreshing every delivery up to ``up_to``."""
     validate_delivery_date(up_to)
     current = marts.current_race_results(feeds, up_to=up_to, created_at=created_at)
-    replace_partitions(current, wh.table("presentation", "race_results"), "file_date")
+    store_race_results(wh, current)
     stored = wh.read("presentation", "race_results")
     replace_partitions(marts.driver_standings(stored),
                        wh.table("presentation", "driver_standings"), "race_year")

@@ -42,6 +42,8 @@ ALL_TABLES = [("processed", f) for f in FEED_ORDER] + [("presentation", t) for t
 # Tables stored by delivery, with their columns in the order readers get them.
 BY_DELIVERY = {("processed", name): processed_columns(name) for name, f in FEEDS.items() if f.kind == "fact"}
 BY_DELIVERY["presentation", "race_results"] = RACE_RESULTS_COLUMNS
+# Columns by which files are sorted.
+FILE_ORDER = {"race_results": "race_year"}
 
 
 class Warehouse:
@@ -174,7 +176,7 @@ class Warehouse:
         """Store the next generation, and only then drop the one before and the folders of ``deliveries``."""
         table, generations = self.table(layer, f"{name}_merged"), self._generations(layer, name)
         following = generations[-1] + 1 if generations else 1
-        replace_partitions(rows.withColumn("generation", F.lit(following)), table, "generation")
+        replace_partitions(rows.withColumn("generation", F.lit(following)), table, "generation", FILE_ORDER.get(name))
         for generation in generations:
             drop_partition(self.spark, table, "generation", generation)
         for file_date in deliveries:
@@ -233,23 +235,25 @@ def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None)
      .write.mode("overwrite").format("parquet").option("path", path).partitionBy(partition_by).saveAsTable(table))
 
 
-def replace_partitions(df: DataFrame, table: str, partition_by: str) -> None:
+def replace_partitions(df: DataFrame, table: str, partition_by: str, order_by: str | None = None) -> None:
     """Create ``table`` partitioned by ``partition_by``, or replace just the partitions in ``df``.
 
+    With ``order_by``, files are sorted by that column, so that a filter on it skips most
+    of what they hold.
+
     The table is created with dynamic partition overwrite as a table option, so
     later inserts replace only the partitions they carry without changing the
     session. Rows are rebalanced on the partition column first: each partition
     is written by few tasks, and AQE splits an oversized one.
     """
     spark = df.sparkSession
+    ordered = lambda rows: rows.hint("rebalance", partition_by).sortWithinPartitions(*filter(None, (partition_by, order_by)))
     if not spark.catalog.tableExists(table):
-        (partition_column_last(df, partition_by).hint("rebalance", partition_by)
+        (ordered(partition_column_last(df, partition_by))
          .write.mode("overwrite").format("parquet").partitionBy(partition_by).option("path", _path(spark, table))
          .option("partitionOverwriteMode", "dynamic").saveAsTable(table))
         return
-    target = spark.table(table).columns
-    aligned = align_to_columns(df, target).hint("rebalance", partition_by)
-    aligned.write.insertInto(table, overwrite=True)
+    ordered(align_to_columns(df, spark.table(table).columns)).write.insertInto(table, overwrite=True)
 
 
 def drop_partition(spark: SparkSession, table: str, partition_by: str, value: object) -> None:

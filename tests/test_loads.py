@@ -137,3 +137,11 @@ def test_refresh_leaves_no_row_that_joins_no_more(spark, golden_dir):
     ingest.load_feed(wh, "drivers", drivers, D2, "test")
     refresh.refresh_race_results(wh, D2)
     assert {row.file_date for row in wh.read("presentation", "race_results").collect()} == {D1}
+
+
+def test_standings_refresh_skips_other_seasons(spark, golden_dir):
+    wh = Warehouse.fresh(spark, "test-seasons")
+    refresh.replay(wh, ingest.LandedSource(FeedTables(spark, golden_dir)), [D1, D2], "test")
+    affected = refresh.results_of_touched_seasons(wh, D2)
+    assert {row.race_year for row in affected.collect()} == {2021}
+    assert "EqualTo(race_year,2021)" in affected._jdf.queryExecution().toString()
