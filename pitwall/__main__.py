@@ -3,6 +3,8 @@
     python -m pitwall job driver_standings --data /data/feeds --out /data/out/standings
     python -m pitwall process --warehouse /data/wh --raw /data/raw --date 2024-06-24 --source provider
     python -m pitwall backfill --warehouse /data/wh --data /data/feeds --up-to 2024-06-10 --source provider
+    python -m pitwall compact --warehouse /data/wh
+    python -m pitwall withdraw --warehouse /data/wh --data /data/feeds --date 2024-06-10 --source provider
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import argparse
 import sys
 
 from pitwall import jobs
-from pitwall.plans import ingest, refresh
+from pitwall.plans import ingest, maintenance, refresh
 from pitwall.plans.tables import FeedTables
 from pitwall.session import build_session
 from pitwall.warehouse import Warehouse
@@ -42,6 +44,17 @@ def _parser() -> argparse.ArgumentParser:
     fill.add_argument("--data", required=True, help="folder of landed feed tables")
     fill.add_argument("--up-to", required=True)
     fill.add_argument("--source", required=True)
+
+    compact = sub.add_parser("compact", help="drop superseded rows and merge small files")
+    compact.add_argument("--warehouse", required=True)
+    compact.add_argument("--prefix", default="f1")
+
+    withdraw = sub.add_parser("withdraw", help="leave every table as if one delivery had never arrived")
+    withdraw.add_argument("--warehouse", required=True)
+    withdraw.add_argument("--prefix", default="f1")
+    withdraw.add_argument("--data", required=True, help="folder of landed feed tables")
+    withdraw.add_argument("--date", required=True)
+    withdraw.add_argument("--source", required=True)
     return parser
 
 
@@ -65,6 +78,10 @@ def main(argv: list[str] | None = None) -> int:
         counts = refresh.process_delivery(wh, ingest.FileSource(spark, args.raw), args.date,
                                           args.source, start_at=args.start_at)
         counts.show(truncate=False)
+    elif args.command == "compact":
+        maintenance.compact_tables(wh).show(truncate=False)
+    elif args.command == "withdraw":
+        maintenance.withdraw_delivery(wh, FeedTables(spark, args.data), args.date, args.source)
     else:
         refresh.backfill(wh, FeedTables(spark, args.data), args.up_to, args.source)
     return 0

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.__main__ import main
 from pitwall.plans import ingest, maintenance, reference_sql, refresh
 from pitwall.plans.tables import FeedTables
 from pitwall.warehouse import BY_DELIVERY, Warehouse
@@ -90,6 +91,15 @@ def test_compaction_keeps_what_readers_see(spark, sf0001, monkeypatch):
     assert rows_of(reopened) == seen
 
 
+def test_command_line_withdraws_and_compacts(spark, golden_feeds, capsys):
+    warehouse = filled(spark, golden_feeds)
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    assert main(["withdraw", *place, "--data", golden_feeds.root, "--date", D3, "--source", "test"]) == 0
+    assert {row.file_date for row in warehouse.read("presentation", "race_results").collect()} == {D1, D2}
+    assert main(["compact", *place]) == 0
+    assert "race_results" in capsys.readouterr().out
+
+
 def test_registered_jobs_equal_reference_statements(spark, sf0001):
     rebuilt = reference_sql.statement("race_results_rebuild", audited=True)
     assert_same_rows(jobs.process_missed_delivery(spark, sf0001).drop("created_date"), rebuilt, sf0001)
