@@ -14,7 +14,7 @@ from pitwall.operators.deliveries import latest_copy, of_delivery
 from pitwall.operators.joins import semi_join_null_safe
 from pitwall.plans import (
     analysis, battles, effects, forecast, form, ingest, laps, maintenance, marts, phases, quality, reconciliation, refresh,
-    reports, scales, stints,
+    reports, scales, stints, strength, title,
 )
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER
@@ -553,3 +553,16 @@ def champions_under_other_points(spark: SparkSession, data_dir: str) -> DataFram
 def race_phase_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pace of a whole race changes, such as slow laps behind a safety car or rain."""
     return phases.race_phase_changes(FeedTables(spark, data_dir).raw("lap_times"))
+
+
+def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of all drivers of all eras, from who finished ahead of whom."""
+    return strength.driver_strength(FeedTables(spark, data_dir).raw("results"))
+
+
+def title_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and top-three chances in the latest season of the calendar, from the races held so far."""
+    feeds = FeedTables(spark, data_dir)
+    races = feeds.raw("races")
+    season = latest_copy(races).agg(F.max("year")).first()[0]
+    return title.title_chances(feeds.raw("results"), races, season)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import position_score
 from pitwall.operators.deliveries import latest_per_key
 from pitwall.plans.laps import race_seasons
-from pitwall.session import run_folder
+from pitwall.session import stored
 
 #: Weight of the squared effects against the squared errors, in starts.
 PENALTY = 10.0
@@ -33,13 +33,6 @@ def scored_starts(results: DataFrame, races: DataFrame) -> DataFrame:
         "driverId", "constructorId", "race_year", score.cast("long").alias("score"))
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` as a table in the shared folder, so that no step of the solver works it out again."""
-    path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _over_careers(careers: DataFrame, length: int, driver_value: Callable) -> np.ndarray:
     """Sum of every driver's value, drawn towards 0, over the places of that driver's starts."""
 
@@ -110,7 +103,7 @@ def driver_team_effects(results: DataFrame, races: DataFrame, tolerance: float =
     spark = results.sparkSession
     cells = scored_starts(results, races).groupBy("driverId", "constructorId", "race_year").agg(
         F.count("*").alias("n"), F.sum("score").alias("score"))
-    cells = _stored(cells, "driver-team-starts")
+    cells = stored(cells, "driver-team-starts")
     teams = sorted(cells.groupBy("constructorId", "race_year").agg(F.sum("n"), F.sum("score")).collect())
     empty = spark.createDataFrame([], "kind string, id long, year int, starts long, score double")
     if not teams:
@@ -122,7 +115,7 @@ def driver_team_effects(results: DataFrame, races: DataFrame, tolerance: float =
                .groupBy("driverId").agg(F.sum("n").alias("starts"), F.sum("score").alias("score"), listed.alias("teams"))
                .select("driverId", "starts", "score", F.concat(F.array(F.lit(0).cast("long")), F.col("teams.place")).alias("places"),
                        F.concat(F.array("starts"), F.col("teams.n")).alias("counts")))
-    careers = _stored(careers, "driver-careers")
+    careers = stored(careers, "driver-careers")
     starts, scores = np.array([team[2:] for team in teams], dtype=float).T
     effects = _solve(careers, np.append(starts.sum(), starts), np.append(scores.sum(), scores), tolerance)
 
