@@ -7,7 +7,7 @@ with a delivery parameter run for the newest delivery of the data set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.deliveries import latest_copy, of_delivery
@@ -227,13 +227,19 @@ def race_results_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("presentation", "race_results")
 
 
+def _races_ever(feeds: FeedTables, meeting: Column, up_to: str | None = None) -> DataFrame:
+    """Ids of the races that met a condition in any copy of the calendar, so that only their results are joined."""
+    return feeds.raw("races", up_to=up_to).where(meeting).select(F.col("raceId").alias("race_id"))
+
+
 def affected_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current race results in the seasons the newest results delivery touches."""
     feeds = FeedTables(spark, data_dir)
     newest = feeds.latest("results")
     made = marts.race_results_for_delivery(feeds, newest).select("race_year").distinct()
     seasons = [row.race_year for row in made.collect()]  # at most one value per season
-    return marts.current_race_results(feeds, up_to=newest).where(F.col("race_year").isin(seasons))
+    return marts.current_race_results(feeds, up_to=newest, races=_races_ever(feeds, F.col("year").isin(seasons), newest)).where(
+        F.col("race_year").isin(seasons))
 
 
 def driver_standings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +254,14 @@ def driver_standings_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 def race_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classification of the most recent race (highest race id) among current race results."""
-    current = marts.current_race_results(FeedTables(spark, data_dir))
+    feeds = FeedTables(spark, data_dir)
+    current = marts.current_race_results(feeds)
     pick = current.agg(F.max_by(F.struct("race_year", "race_name"), "race_id").alias("r")).first()["r"]
     if pick is None:
         return current.limit(0)
-    return marts.race_classification(current, pick["race_year"], pick["race_name"])
+    year, name = pick
+    namesakes = _races_ever(feeds, (F.col("year") == year) & (F.col("name") == name))
+    return marts.race_classification(marts.current_race_results(feeds, races=namesakes), year, name)
 
 
 def refresh_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
