@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.deliveries import latest_copy, latest_per_key
 from pitwall.operators.ranking import rank_within
-from pitwall.plans.marts import STANDINGS_ORDER, _points_key
+from pitwall.plans.marts import _points_key
+from pitwall.session import stored
 
 ENTRY = ["driver_name", "driver_nationality", "team"]
+#: Rounds of a season whose ranks are worked out together.
+STRETCH = 256
+#: Stands for the season of races without a year.
+NO_YEAR = -1
 
 
 def season_champions(driver_standings: DataFrame) -> DataFrame:
@@ -57,38 +64,66 @@ def _null_safe_on(left_cols, right_cols):
     return [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left_cols, right_cols)]
 
 
+def _ranks_in_stretch(standing: pd.DataFrame) -> pd.DataFrame:
+    """Rank of every score after each round of one stretch of a season.
+
+    ``standing`` counts the entries that keep a score from round ``begin`` up to before
+    round ``end`` of the stretch; a lower ``score`` number is a better one.
+    """
+    scores, row = np.unique(standing["score"], return_inverse=True)
+    entries = np.zeros((len(scores), STRETCH + 1), dtype=np.int64)
+    np.add.at(entries, (row, standing["begin"]), standing["entries"])
+    np.add.at(entries, (row, standing["end"]), -standing["entries"])
+    entries = entries.cumsum(axis=1)
+    ahead = entries.cumsum(axis=0) - entries
+    return pd.DataFrame({"season": standing["season"].iloc[0], "stretch": standing["stretch"].iloc[0],
+                         "score": scores, "ranks": list((ahead[:, :STRETCH] + 1).astype(np.int32))})
+
+
 def standings_after_each_round(race_results: DataFrame, races_copy: DataFrame) -> DataFrame:
     """Driver standings as they stood after every round of every season.
 
-    Per-round totals are aggregated once; every entry then gets one row for
-    each round of its season from its first scoring round on (the season's
-    round list is small and joined by season), running totals come from a
-    window over that entry's rounds, and the rank is taken per (season, round).
+    An entry keeps its points from one of its races to the next, so the work is done on one
+    row per entry and race. Seasons are cut into stretches of rounds; the rank of every
+    score after every round of a stretch is one short list. Only the last step makes a row
+    per entry and round, and those are neither shuffled nor sorted.
     """
     rounds_of = races_copy.select(F.col("race_id").alias("__rid"), "round")
     rows = (race_results.join(rounds_of, F.col("race_id") == F.col("__rid"))
             .where(F.col("round").isNotNull()))
-    per_round = (rows.groupBy("race_year", "round", *ENTRY)
-                 .agg(_points_key().alias("__pts"),
-                      F.count_if(F.col("position") == 1).alias("__wins")))
-    first = per_round.groupBy("race_year", *ENTRY).agg(F.min("round").alias("__first"))
-    season_rounds = (per_round.groupBy(F.col("race_year").alias("__y"))
-                     .agg(F.array_sort(F.collect_set("round")).alias("__rounds")))
-    grid = (first.join(season_rounds, F.col("race_year").eqNullSafe(F.col("__y")))
-            .select("race_year", *ENTRY,
-                    F.explode(F.filter("__rounds", lambda r: r >= F.col("__first"))).alias("round")))
-    keys = ["race_year", "round", *ENTRY]
-    right = per_round.select(*[F.col(k).alias(f"__p{i}") for i, k in enumerate(keys)],
-                             "__pts", "__wins")
-    dense = grid.join(right, _null_safe_on(keys, [f"__p{i}" for i in range(len(keys))]), "left")
-    running = (Window.partitionBy("race_year", *ENTRY).orderBy("round")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    dense = dense.select(*keys, F.sum("__pts").over(running).alias("__points_key"),
-                         F.sum(F.coalesce("__wins", F.lit(0))).over(running).alias("wins"))
-    ranked = rank_within(dense, ["race_year", "round"], STANDINGS_ORDER, "rank")
-    return ranked.select("race_year", "round", *ENTRY,
-                         F.col("__points_key").cast("double").alias("total_points"),
-                         F.col("wins").cast("long").alias("wins"), "rank")
+    per_round = stored(rows.groupBy("race_year", "round", *ENTRY)
+                       .agg(_points_key().alias("points"), F.count_if(F.col("position") == 1).alias("wins")), "round-points")
+
+    # Seasons, their rounds and their scores are numbered, so that later joins compare plain numbers.
+    in_season = Window.partitionBy("race_year")
+    rounds = per_round.select("race_year", "round").distinct().select(
+        F.coalesce("race_year", F.lit(NO_YEAR)).alias("season"), "round",
+        (F.row_number().over(in_season.orderBy("round")) - 1).alias("at"), F.count("*").over(in_season).alias("rounds"))
+    entry = Window.partitionBy("season", *ENTRY).orderBy("at")
+    so_far = entry.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = per_round.withColumn("season", F.coalesce("race_year", F.lit(NO_YEAR))).join(rounds, ["season", "round"]).select(
+        "season", *ENTRY, "at", F.coalesce(F.lead("at").over(entry), "rounds").cast("int").alias("until"),
+        F.sum("points").over(so_far).alias("points"), F.sum("wins").over(so_far).alias("wins"))
+    held = stored(held, "round-standings")
+    best_first = Window.partitionBy("season").orderBy(F.desc_nulls_last("points"), F.desc("wins"))
+    scores = held.select("season", "points", "wins").distinct().select(
+        F.col("season").alias("__season"), F.col("points").alias("__points"), F.col("wins").alias("__wins"), F.row_number().over(best_first).alias("score"))
+
+    stretches = F.explode(F.sequence(F.expr(f"at div {STRETCH}"), F.expr(f"(until - 1) div {STRETCH}")))
+    first = F.col("stretch") * STRETCH
+    standing = (held.join(scores, _null_safe_on(["season", "points", "wins"], ["__season", "__points", "__wins"]))
+                .select("season", *ENTRY, "points", "wins", "score", "at", "until", stretches.alias("stretch"))
+                .select("season", *ENTRY, "points", "wins", "score", "stretch", F.greatest(F.col("at") - first, F.lit(0)).cast("int").alias("begin"),
+                        F.least(F.col("until") - first, F.lit(STRETCH)).cast("int").alias("end")))
+    ranks = (standing.groupBy("season", "stretch", "score", "begin", "end").agg(F.count("*").alias("entries"))
+             .groupBy("season", "stretch").applyInPandas(_ranks_in_stretch, "season int, stretch long, score int, ranks array<int>"))
+    listed = rounds.groupBy("season", F.expr(f"cast(at div {STRETCH} as long)").alias("stretch")).agg(
+        F.array_sort(F.collect_list("round")).alias("rounds"))
+    after = F.explode(F.slice(F.arrays_zip("rounds", "ranks"), F.col("begin") + 1, F.col("end") - F.col("begin")))
+    return (standing.join(ranks.join(listed, ["season", "stretch"]), ["season", "stretch", "score"])
+            .select("season", *ENTRY, "points", "wins", after.alias("after"))
+            .select(F.nullif("season", F.lit(NO_YEAR)).alias("race_year"), F.col("after.rounds").alias("round"), *ENTRY,
+                    F.col("points").cast("double").alias("total_points"), F.col("wins").cast("long").alias("wins"), F.col("after.ranks").alias("rank")))
 
 
 def standings_changes(before: DataFrame, after: DataFrame) -> DataFrame:
