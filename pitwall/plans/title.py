@@ -7,7 +7,9 @@ the seasons are played with contenders only, however many drivers there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.deliveries import latest_per_key
@@ -16,6 +18,8 @@ from pitwall.session import stored
 
 #: How often the rest of the season is played. Chances are then off by 0.0035 on average at most.
 SEASONS = 20_000
+#: Batches in which they are played, each by one task.
+BATCHES = 40
 #: Largest chance that any driver set aside would have ended in the top three.
 OVERLOOKED = 0.001
 
@@ -47,10 +51,35 @@ def _contenders(totals: DataFrame, held: int, to_come: int) -> DataFrame:
     return expected.where((gap <= 0) | (chance > OVERLOOKED / drivers)).select("driverId", "points")
 
 
+def _play(season: pd.DataFrame, held: int, to_come: int) -> pd.DataFrame:
+    """How often each driver ends first and in the top three, in one batch of played seasons.
+
+    ``season`` holds the points of every driver in every held race that brought any, and the
+    total so far in a row without a race. Races to come are counted by the held race they
+    end like, so a season costs one pass over those points, however many races are to come.
+    """
+    season = season.sort_values(["driverId", "raceId"])
+    total = season["raceId"].isna().to_numpy()
+    drivers, so_far = season.loc[total, "driverId"].to_numpy(), season.loc[total, "points"].to_numpy()
+    earned = season[~total]
+    driver = np.searchsorted(drivers, earned["driverId"])
+    race = np.unique(earned["raceId"], return_inverse=True)[1]
+    points = earned["points"].to_numpy()
+    random = np.random.default_rng(int(season["batch"].iloc[0]))
+    first, top_three = np.zeros(len(drivers), dtype=int), np.zeros(len(drivers), dtype=int)
+    for _ in range(SEASONS // BATCHES):
+        drawn = np.bincount(random.integers(0, max(held, 1), to_come), minlength=held)
+        ends = so_far + np.bincount(driver, drawn[race] * points, len(drivers))
+        best = np.partition(ends, -min(3, len(ends)))[-min(3, len(ends)):]
+        first += ends == best.max()
+        top_three += ends >= best.min()
+    return pd.DataFrame({"driverId": drivers, "first": first, "top_three": top_three})
+
+
 def title_chances(results: DataFrame, races: DataFrame, season: int) -> DataFrame:
     """Points so far, title chance and top-three chance of every driver of the season's held races.
 
-    Drivers level on points share a place. The draws come from a hash, so reruns agree.
+    Drivers level on points share a place. The draws of a batch start from its number, so reruns agree.
     """
     by_race = stored(season_points(results, races, season), "season-points")
     held = by_race.select("raceId").distinct()
@@ -61,17 +90,14 @@ def title_chances(results: DataFrame, races: DataFrame, season: int) -> DataFram
         F.sum("points").alias("points"), F.sum(F.col("points") * F.col("points")).alias("squares"), F.max(F.abs("points")).alias("most"))
     contenders = stored(_contenders(totals, max(n_held, 1), to_come), "contenders")
 
-    # One row per held race of one season, so numbering them in one task is small work.
-    numbered = held.select("raceId", (F.row_number().over(Window.orderBy("raceId")) - 1).cast("long").alias("number"))
-    earned = driven.where("points != 0").join(contenders.select("driverId"), "driverId", "left_semi").join(numbered, "raceId")
-    draws = results.sparkSession.range(SEASONS * to_come).select(
-        (F.col("id") % SEASONS).alias("played"), F.pmod(F.xxhash64("id"), F.lit(max(n_held, 1))).alias("number"))
-    still_to_earn = draws.join(earned, "number").select("played", "driverId", "points")
-    so_far = contenders.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SEASONS - 1).cast("long"))).alias("played"), "driverId", "points")
-    ends = so_far.unionByName(still_to_earn).groupBy("played", "driverId").agg(F.sum("points").alias("points"))
-    placed = ends.select("driverId", F.rank().over(Window.partitionBy("played").orderBy(F.desc("points"))).alias("place"))
+    # Every batch of seasons gets all points that contenders earned, a row per scoring car of one season.
+    batches = results.sparkSession.range(BATCHES).select(F.col("id").alias("batch"))
+    earned = driven.where("points != 0").join(contenders.select("driverId"), "driverId", "left_semi").select("raceId", "driverId", "points")
+    so_far = contenders.select(F.lit(None).cast("long").alias("raceId"), "driverId", "points")
+    placed = so_far.unionByName(earned).crossJoin(F.broadcast(batches)).repartition(BATCHES, "batch").groupBy("batch").applyInPandas(
+        lambda season: _play(season, n_held, to_come), "driverId long, first long, top_three long")
     chances = placed.groupBy("driverId").agg(
-        (F.count_if(F.col("place") == 1) / SEASONS).alias("title"), (F.count_if(F.col("place") <= 3) / SEASONS).alias("top_three"))
+        (F.sum("first") / SEASONS).alias("title"), (F.sum("top_three") / SEASONS).alias("top_three"))
     return totals.join(chances, "driverId", "left").select(
         F.col("driverId").alias("driver_id"), "points", F.coalesce("title", F.lit(0.0)).alias("title_chance"),
         F.coalesce("top_three", F.lit(0.0)).alias("top_three_chance"))

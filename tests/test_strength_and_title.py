@@ -100,3 +100,11 @@ def test_hopeless_drivers_are_set_aside(spark):
 def test_no_race_held_gives_no_chances(spark):
     races = spark.createDataFrame([(1, 2021, D1)], RACE)
     assert title.title_chances(spark.createDataFrame([], RESULT), races, 2021).collect() == []
+
+
+def test_a_long_season_is_played_to_its_end(spark):
+    """Two drivers win in turn, with thousands of races to come: either may take the title."""
+    rows = [(race, race, 1 + race % 2, None, 10.0, D1) for race in range(100)]
+    races = spark.createDataFrame([(race, 2021, D1) for race in range(20_000)], RACE)
+    found = title.title_chances(spark.createDataFrame(rows, RESULT), races, 2021).collect()
+    assert len(found) == 2 and all(abs(row.title_chance - 0.5) < 0.02 and row.top_three_chance == 1 for row in found)
