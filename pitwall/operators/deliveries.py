@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that a task gets, about, when a history is dealt out.
+ROWS_PER_TASK = 200_000
+
 
 def of_delivery(df: DataFrame, file_date: str, column: str = "file_date") -> DataFrame:
     """Rows of one delivery, as a predicate Parquet can push down."""
@@ -37,22 +40,32 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], column: str = "file_date"
     Among rows of that delivery, those where the column ``then`` is 1 come before those
     where it is 0.
 
-    The newest delivery per key is found with a grouped ``max`` over the
-    delivery date (a fixed-width DATE, so Spark uses a hash aggregate that is
-    partially computed before the shuffle; a key holding a large share of the
-    rows costs no more than any other), then matched back with a null-safe
-    left-semi join. Spark broadcasts the per-key table only when its measured
-    size allows; otherwise AQE plans a sort-merge join and splits skewed keys.
+    Keys sent more than once are found with a grouped ``max`` and ``min`` over the
+    delivery date, partially computed before the shuffle. They are few, one row each, so
+    they are broadcast, and their older rows dropped where they are read: ``df`` itself is
+    neither shuffled nor sorted, and a key with a large share of the rows costs no more
+    than any other.
     """
     aliases = [f"__key{i}" for i in range(len(keys))]
     delivered = F.col(column).cast("date")  # a label that is no date stops the job
     if then is not None:
         delivered = F.unix_date(delivered) * 2 + F.col(then)
-    newest = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
-                .agg(F.max(delivered).alias("__newest")))
+    resent = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
+                .agg(F.max(delivered).alias("__newest"), F.min(delivered).alias("__oldest"))
+                .where("__oldest < __newest"))
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, aliases)]
-    cond.append(delivered == F.col("__newest"))
-    return df.join(newest, on=cond, how="left_semi")
+    cond.append(delivered < F.col("__newest"))
+    return df.where(delivered.isNotNull()).join(F.broadcast(resent), on=cond, how="left_anti")
+
+
+def dealt_out(rows: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into parts of even size, more of them the longer ``history`` is.
+
+    What follows per key, or per more columns than ``keys``, then needs no further shuffle,
+    and no task gets more rows as the history grows. ``history`` is what the rows were taken
+    from; counting a stored table reads none of its columns.
+    """
+    return rows.repartition(history.count() // ROWS_PER_TASK + 1, *keys)
 
 
 def distinct_rows_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
