@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_time_ms, wildcard_to_regex
-from pitwall.operators.deliveries import distinct_rows_by, latest_copy, latest_per_key
+from pitwall.operators.deliveries import dealt_out, distinct_rows_by, latest_copy, latest_per_key
 from pitwall.operators.ranking import rank_within
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -20,14 +20,14 @@ LAP_KEY = ["raceId", "driverId", "lap"]
 def current_laps(lap_times: DataFrame, require_position: bool = True) -> DataFrame:
     """Current lap rows with a time (and a position, unless not required), one per lap.
 
-    Rows are dealt out by car, so that whatever follows per car needs no further shuffle.
+    Rows are dealt out by race, so that whatever follows per race or car needs no further shuffle.
     """
     current = latest_per_key(lap_times, ["raceId"])
     usable = F.col("milliseconds").isNotNull()
     if require_position:
         usable = usable & F.col("position").isNotNull()
     rows = current.where(usable).select(*LAP_KEY, "position", "milliseconds", "time")
-    return distinct_rows_by(rows.repartition("raceId", "driverId"), LAP_KEY)
+    return distinct_rows_by(dealt_out(rows, lap_times, "raceId"), LAP_KEY)
 
 
 def race_seasons(races: DataFrame) -> DataFrame:

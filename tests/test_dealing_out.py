@@ -1,7 +1,7 @@
 """Rows of long histories: few per task, and shuffled once at most."""
 
 from pitwall.operators import deliveries
-from pitwall.plans import stints
+from pitwall.plans import laps, stints
 from tests.fixtures import D1
 
 LAP = "raceId long, driverId long, lap int, position int, milliseconds int, time string, file_date string"
@@ -14,6 +14,7 @@ def _laps(spark, races=40):
 def test_longer_histories_are_dealt_out_into_more_parts(spark, monkeypatch):
     monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 10)
     stops = spark.createDataFrame([(0, 1, 1, 20_000, D1)], "raceId long, driverId long, lap int, milliseconds int, file_date string")
+    assert laps.current_laps(_laps(spark)).rdd.getNumPartitions() == 17
     assert stints.laps_and_stops(_laps(spark), stops).rdd.getNumPartitions() == 17
 
 
