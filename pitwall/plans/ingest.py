@@ -19,7 +19,7 @@ from pitwall.operators.conform import conform
 from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER, feed as feed_by_name
 from pitwall.sources.readers import read_delivery_files, validate_delivery_date
-from pitwall.warehouse import Warehouse, overwrite_table, replace_partitions
+from pitwall.warehouse import Warehouse, overwrite_table, replace_deliveries
 
 
 class DeliverySource(Protocol):
@@ -64,7 +64,7 @@ def load_feed(wh: Warehouse, feed: str, rows: DataFrame, file_date: str, data_so
     if spec.kind == "dimension":
         overwrite_table(processed, table, partition_by=spec.partition_column)
         return wh.read("processed", feed).count()
-    replace_partitions(processed, table, spec.partition_column)
+    replace_deliveries(processed, table, [file_date])
     return wh.read_delivery("processed", feed, file_date).count()
 
 

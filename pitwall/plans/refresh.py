@@ -27,8 +27,8 @@ from pitwall.plans.tables import FeedTables
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 from pitwall.sources.readers import validate_delivery_date
 from pitwall.warehouse import (
-    ALL_TABLES, FILE_ORDER, PRESENTATION_TABLES, Warehouse, drop_partition, overwrite_table, recreate_table, replace_partitions,
-    table_counts,
+    ALL_TABLES, FILE_ORDER, PRESENTATION_TABLES, Warehouse, drop_partition, overwrite_table, recreate_table, replace_deliveries,
+    replace_partitions, table_counts,
 )
 
 
@@ -130,7 +130,7 @@ def backfill_processed(wh: Warehouse, feeds: FeedTables, up_to: str, data_source
         if spec.kind == "dimension":
             overwrite_table(latest_copy(history), table, partition_by=spec.partition_column)
         else:
-            replace_partitions(history, table, "file_date")
+            replace_deliveries(history, table, [date for date in feeds.copy_dates(name) if date <= up_to])
 
 
 def backfill_presentation(wh: Warehouse, feeds: FeedTables, up_to: str,

@@ -256,6 +256,22 @@ def replace_partitions(df: DataFrame, table: str, partition_by: str, order_by: s
     ordered(align_to_columns(df, spark.table(table).columns)).write.insertInto(table, overwrite=True)
 
 
+def replace_deliveries(df: DataFrame, table: str, deliveries: Iterable[str]) -> None:
+    """Like ``replace_partitions`` by ``file_date``, for rows straight from a feed.
+
+    Each delivery is written by the tasks that read it. With its folder known beforehand,
+    its rows are neither shuffled nor sorted.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        replace_partitions(df.where("false"), table, "file_date")
+    columns = ", ".join(f"`{name}`" for name in spark.table(table).columns if name != "file_date")
+    align_to_columns(df, spark.table(table).columns)
+    for file_date in deliveries:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (file_date = '{file_date}') SELECT {columns} FROM {{rows}}",
+                  rows=of_delivery(df, file_date))
+
+
 def drop_partition(spark: SparkSession, table: str, partition_by: str, value: object) -> None:
     """Remove one partition's rows and files, by putting nothing in their place."""
     columns = [field for field in spark.table(table).schema.fields if field.name != partition_by]
