@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name, start_time_problem
-from pitwall.operators.deliveries import latest_copy, latest_per_key
+from pitwall.operators.deliveries import dealt_out, latest_copy, latest_per_key
 
 # Columns of a driver copy compared between consecutive deliveries, in report order.
 DRIVER_ATTRIBUTES = ["driverRef", "number", "code", "forename", "surname", "dob",
@@ -68,7 +68,8 @@ def race_redeliveries(results: DataFrame) -> DataFrame:
 
 def duplicate_lap_rows(lap_times: DataFrame) -> DataFrame:
     """Laps delivered more than once within a delivery, with the files they came in."""
-    return (lap_times.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+    sent = lap_times.select("raceId", "driverId", "lap", "file_date", "source_file")
+    return (dealt_out(sent, lap_times, "raceId").groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                               "lap", "file_date")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.array_sort(F.collect_set("source_file")).alias("files"))
