@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.deliveries import latest_per_key
+from pitwall.operators.deliveries import dealt_out, latest_per_key
 
 CAR = ["raceId", "driverId"]
 
@@ -32,7 +32,9 @@ def reconcile_race_feeds(results: DataFrame, lap_times: DataFrame, pit_stops: Da
         return missing.select(F.lit(name).alias("feed"), *CAR, F.lit("no result").alias("problem"),
                               F.lit(None).cast("int").alias("result_laps"), F.lit(None).cast("long").alias("feed_laps"))
 
-    timed = cars(lap_times).groupBy(*CAR).agg(F.countDistinct("lap").alias("feed_laps"))
+    driven = latest_per_key(lap_times, ["raceId"]).where("driverId is not null").select(*CAR, "lap")
+    timed = (dealt_out(driven, lap_times, "raceId").distinct().groupBy(*CAR).agg(F.count("lap").alias("feed_laps"))
+             .join(raced, "raceId", "left_semi"))
     expected = (finished.join(lap_times.select("raceId").distinct(), "raceId", "left_semi")
                 .withColumn("finished", F.lit(True)))
     problem = (F.when(F.col("finished").isNull(), "no result")
