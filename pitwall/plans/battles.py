@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.deliveries import latest_per_key
+from pitwall.operators.deliveries import dealt_out, latest_per_key
 
 #: Largest gap between two fighting cars, and laps that a battle lasts at least.
 GAP_MS, LAPS = 1000, 3
@@ -18,7 +18,8 @@ GAP_MS, LAPS = 1000, 3
 
 def race_times(lap_times: DataFrame) -> DataFrame:
     """Race time of every car after every lap up to which all its laps are known."""
-    laps = (latest_per_key(lap_times, ["raceId"]).where("raceId is not null and driverId is not null and lap >= 1")
+    current = latest_per_key(lap_times, ["raceId"]).where("raceId is not null and driverId is not null and lap >= 1")
+    laps = (dealt_out(current.select("raceId", "driverId", "lap", "milliseconds"), lap_times, "raceId")
             .groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("ms")).where("ms is not null"))
     so_far = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     timed = laps.select("raceId", "driverId", "lap", F.sum("ms").over(so_far).alias("race_ms"), F.count("*").over(so_far).alias("known"))
