@@ -9,6 +9,7 @@ the only place that writes:
 * ``replace_partitions`` creates a partitioned table on first use and later
   replaces only the partitions present in the incoming rows (a delivery, a
   season), binding columns by name so same-typed columns can never swap;
+* ``replace_deliveries`` does the same for deliveries whose dates are known, without a shuffle;
 * ``recreate_table`` drops (if present) and re-creates a table from a query.
 
 Tables of races are stored by delivery, a few dozen folders a year. A delivery that
