@@ -17,15 +17,18 @@ from pitwall.operators.ranking import rank_within
 LAP_KEY = ["raceId", "driverId", "lap"]
 
 
-def current_laps(lap_times: DataFrame, require_position: bool = True) -> DataFrame:
+def current_laps(lap_times: DataFrame, require_position: bool = True, worst: int | None = None) -> DataFrame:
     """Current lap rows with a time (and a position, unless not required), one per lap.
 
-    Rows are dealt out by race, so that whatever follows per race or car needs no further shuffle.
+    With ``worst``, rows behind that position are left out before anything is shuffled. Rows
+    are dealt out by race, so that whatever follows per race or car needs no further shuffle.
     """
     current = latest_per_key(lap_times, ["raceId"])
     usable = F.col("milliseconds").isNotNull()
     if require_position:
         usable = usable & F.col("position").isNotNull()
+    if worst is not None:
+        usable = usable & (F.col("position") <= worst)
     rows = current.where(usable).select(*LAP_KEY, "position", "milliseconds", "time")
     return distinct_rows_by(dealt_out(rows, lap_times, "raceId"), LAP_KEY)
 
@@ -37,7 +40,7 @@ def race_seasons(races: DataFrame) -> DataFrame:
 
 def laps_led(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Laps and races led per driver and season."""
-    leading = current_laps(lap_times).where(F.col("position") == 1)
+    leading = current_laps(lap_times, worst=1).where(F.col("position") == 1)
     return (leading.join(race_seasons(races), F.col("raceId") == F.col("__race"))
             .groupBy("race_year", F.col("driverId").alias("driver_id"))
             .agg(F.count(F.lit(1)).alias("laps_led"),

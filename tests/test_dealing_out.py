@@ -18,6 +18,14 @@ def test_longer_histories_are_dealt_out_into_more_parts(spark, monkeypatch):
     assert stints.laps_and_stops(_laps(spark), stops).rdd.getNumPartitions() == 17
 
 
+def test_only_leading_laps_are_dealt_out_for_laps_led(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(laps, "dealt_out", lambda rows, *_: dealt.append(rows.count()) or rows)
+    races = spark.range(40).selectExpr("id as raceId", "2021 as year", f"'{D1}' as file_date")
+    assert [tuple(row) for row in laps.laps_led(_laps(spark), races).collect()] == [(2021, 1, 80, 40)]
+    assert dealt == [80]
+
+
 def test_current_rows_are_found_without_a_shuffle_of_all(spark, capsys):
     deliveries.latest_per_key(spark.range(10**9).selectExpr("id as race", "'2021-03-21' as file_date"), ["race"]).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
