@@ -41,8 +41,13 @@ def _feeds_of(feeds: FeedTables, file_date: str) -> list[str]:
 
 
 def _races_of(feeds: FeedTables, feed: str, deliveries: list[str]) -> DataFrame:
+    """Ids of the races that ``deliveries`` brought.
+
+    They are broadcast: a race is one id here and up to a thousand rows in the history that
+    meets it, which so need no shuffle.
+    """
     brought = feeds.raw(feed).where(F.col("file_date").isin(deliveries))
-    return brought.select(F.col("raceId").alias("race_id")).distinct()
+    return F.broadcast(brought.select(F.col("raceId").alias("race_id")).distinct())
 
 
 def _restate_presentation(wh: Warehouse, feeds: FeedTables, after: FeedTables, file_date: str, created_at: dt.datetime | None) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.__main__ import main
+from pitwall.operators.joins import semi_join_null_safe
 from pitwall.plans import ingest, maintenance, reference_sql, refresh
 from pitwall.plans.tables import FeedTables
 from pitwall.warehouse import BY_DELIVERY, Warehouse
@@ -56,6 +57,18 @@ def stop(*_):
     raise InterruptedError
 
 
+def test_history_is_not_shuffled_to_find_the_races_of_a_delivery(spark, golden_feeds, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to be broadcast unasked
+    try:
+        races = maintenance._races_of(golden_feeds, "results", [D3])
+        semi_join_null_safe(golden_feeds.conformed("results"), races, ["race_id"]).explain()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_unknown_delivery_changes_nothing(spark, golden_feeds):
     warehouse = Warehouse.fresh(spark, "test-unknown")
     for change in (maintenance.withdraw_delivery, maintenance.process_missed_delivery):
