@@ -45,6 +45,8 @@ BY_DELIVERY = {("processed", name): processed_columns(name) for name, f in FEEDS
 BY_DELIVERY["presentation", "race_results"] = RACE_RESULTS_COLUMNS
 # Columns by which files are sorted.
 FILE_ORDER = {"race_results": "race_year"}
+#: Rows up to which a table is shuffled into even files when it is compacted.
+ROWS_TO_SHUFFLE = 2_000_000
 
 
 class Warehouse:
@@ -173,26 +175,29 @@ class Warehouse:
         rows = self.spark.table(self.table(layer, f"{name}_merged"))
         return rows.where(F.col("generation") == generations[-1]).drop("generation")
 
-    def _store_merged(self, layer: str, name: str, rows: DataFrame, deliveries: Iterable[str]) -> None:
+    def _store_merged(self, layer: str, name: str, rows: DataFrame, deliveries: Iterable[str], as_read: bool = False) -> None:
         """Store the next generation, and only then drop the one before and the folders of ``deliveries``."""
         table, generations = self.table(layer, f"{name}_merged"), self._generations(layer, name)
         following = generations[-1] + 1 if generations else 1
-        replace_partitions(rows.withColumn("generation", F.lit(following)), table, "generation", FILE_ORDER.get(name))
+        replace_partitions(rows.withColumn("generation", F.lit(following)), table, "generation", FILE_ORDER.get(name), as_read)
         for generation in generations:
             drop_partition(self.spark, table, "generation", generation)
         for file_date in deliveries:
             drop_partition(self.spark, self.table(layer, name), "file_date", file_date)
 
     def compact(self, layer: str, name: str) -> None:
-        """Drop superseded rows and merge the rest into files of even size; readers see no change.
+        """Drop superseded rows and merge the rest into few files; readers see no change.
 
-        Tables that are not stored by delivery are written in full each time and have
-        neither. After a stop, running it again finishes the work.
+        In a large table, each task writes the current rows of all small files that it has
+        read as one, without a shuffle, unless the files are sorted. Tables that are not stored
+        by delivery are written in full each time and have neither. After a stop, running it
+        again finishes the work.
         """
         if (layer, name) in BY_DELIVERY and self.exists(layer, name):
             stored = self.spark.table(self.table(layer, name)).select("file_date").distinct().collect()  # one per delivery
             if stored:
-                self._store_merged(layer, name, self.read(layer, name), [row.file_date for row in stored])
+                as_read = name not in FILE_ORDER and self.stored_rows(layer, name) > ROWS_TO_SHUFFLE
+                self._store_merged(layer, name, self.read(layer, name), [row.file_date for row in stored], as_read)
 
     def restate(self, layer: str, name: str, races: DataFrame, rows: DataFrame, deliveries: Iterable[str]) -> None:
         """Give ``races`` the rows in ``rows``, and drop the folders of ``deliveries``.
@@ -236,7 +241,7 @@ def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None)
      .write.mode("overwrite").format("parquet").option("path", path).partitionBy(partition_by).saveAsTable(table))
 
 
-def replace_partitions(df: DataFrame, table: str, partition_by: str, order_by: str | None = None) -> None:
+def replace_partitions(df: DataFrame, table: str, partition_by: str, order_by: str | None = None, as_read: bool = False) -> None:
     """Create ``table`` partitioned by ``partition_by``, or replace just the partitions in ``df``.
 
     With ``order_by``, files are sorted by that column, so that a filter on it skips most
@@ -245,10 +250,11 @@ def replace_partitions(df: DataFrame, table: str, partition_by: str, order_by: s
     The table is created with dynamic partition overwrite as a table option, so
     later inserts replace only the partitions they carry without changing the
     session. Rows are rebalanced on the partition column first: each partition
-    is written by few tasks, and AQE splits an oversized one.
+    is written by few tasks, and AQE splits an oversized one. With ``as_read``, for rows
+    of a single partition, the tasks that read them write them instead.
     """
     spark = df.sparkSession
-    ordered = lambda rows: rows.hint("rebalance", partition_by).sortWithinPartitions(*filter(None, (partition_by, order_by)))
+    ordered = lambda rows: rows if as_read else rows.hint("rebalance", partition_by).sortWithinPartitions(*filter(None, (partition_by, order_by)))
     if not spark.catalog.tableExists(table):
         (ordered(partition_column_last(df, partition_by))
          .write.mode("overwrite").format("parquet").partitionBy(partition_by).option("path", _path(spark, table))

@@ -104,6 +104,23 @@ def test_compaction_keeps_what_readers_see(spark, sf0001, monkeypatch):
     assert rows_of(reopened) == seen
 
 
+def test_large_tables_are_merged_by_the_tasks_that_read_them(spark, golden_feeds, monkeypatch):
+    warehouse = filled(spark, golden_feeds)
+    before = rows_of(warehouse, audit=True)
+    monkeypatch.setattr("pitwall.warehouse.ROWS_TO_SHUFFLE", 0)
+    usual = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in usual:
+            spark.conf.set(name, "1m")  # a task for each of these small files
+        warehouse.compact("processed", "results")
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert len(warehouse.read("processed", "results").inputFiles()) > 1  # a shuffle would give a single one
+    assert warehouse.stored_rows("processed", "results") == len(before["results"])
+    assert rows_of(warehouse, audit=True) == before
+
+
 def test_command_line_withdraws_and_compacts(spark, golden_feeds, capsys):
     warehouse = filled(spark, golden_feeds)
     place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
