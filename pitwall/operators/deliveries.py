@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 #: Rows that a task gets, about, when a history is dealt out.
 ROWS_PER_TASK = 200_000
+#: Parts up to which Spark writes shuffled rows straight to disk; to deal out into more, a task
+#: first holds all that it has read in memory.
+UNHELD_PARTS = 200
+#: Rows that a task gets at most, about, before a longer history is dealt out into more parts.
+MOST_ROWS_PER_TASK = 1_000_000
 
 
 def of_delivery(df: DataFrame, file_date: str, column: str = "file_date") -> DataFrame:
@@ -62,10 +67,12 @@ def dealt_out(rows: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
     """``rows`` shuffled by ``keys`` into parts of even size, more of them the longer ``history`` is.
 
     What follows per key, or per more columns than ``keys``, then needs no further shuffle,
-    and no task gets more rows as the history grows. ``history`` is what the rows were taken
-    from; counting a stored table reads none of its columns.
+    and no task gets more than a fixed number of rows, however long the history. ``history``
+    is what the rows were taken from; counting a stored table reads none of its columns.
     """
-    return rows.repartition(history.count() // ROWS_PER_TASK + 1, *keys)
+    count = history.count()
+    parts = max(min(count // ROWS_PER_TASK + 1, UNHELD_PARTS), count // MOST_ROWS_PER_TASK + 1)
+    return rows.repartition(parts, *keys)
 
 
 def distinct_rows_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,6 +18,14 @@ def test_longer_histories_are_dealt_out_into_more_parts(spark, monkeypatch):
     assert stints.laps_and_stops(_laps(spark), stops).rdd.getNumPartitions() == 17
 
 
+def test_a_task_holds_no_more_laps_than_it_must_to_deal_them_out(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 1)
+    many = spark.range(1000)
+    assert deliveries.dealt_out(many, many, "id").rdd.getNumPartitions() == 200
+    monkeypatch.setattr(deliveries, "MOST_ROWS_PER_TASK", 4)
+    assert deliveries.dealt_out(many, many, "id").rdd.getNumPartitions() == 251
+
+
 def test_only_leading_laps_are_dealt_out_for_laps_led(spark, monkeypatch):
     dealt = []
     monkeypatch.setattr(laps, "dealt_out", lambda rows, *_: dealt.append(rows.count()) or rows)
