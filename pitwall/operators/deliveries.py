@@ -69,9 +69,13 @@ def dealt_out(rows: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
     What follows per key, or per more columns than ``keys``, then needs no further shuffle,
     and no task gets more than a fixed number of rows, however long the history. ``history``
     is what the rows were taken from; counting a stored table reads none of its columns.
+    Where tasks must hold rows to deal them out, these first go to tasks of a size that Spark
+    keeps even, so that none holds a large piece of the input.
     """
     count = history.count()
     parts = max(min(count // ROWS_PER_TASK + 1, UNHELD_PARTS), count // MOST_ROWS_PER_TASK + 1)
+    if parts > UNHELD_PARTS:
+        rows = rows.hint("rebalance", UNHELD_PARTS, *keys)
     return rows.repartition(parts, *keys)
 
 

@@ -26,6 +26,28 @@ def test_a_task_holds_no_more_laps_than_it_must_to_deal_them_out(spark, monkeypa
     assert deliveries.dealt_out(many, many, "id").rdd.getNumPartitions() == 251
 
 
+def test_rows_for_many_parts_first_go_to_tasks_of_even_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(deliveries, "MOST_ROWS_PER_TASK", 4)
+    deliveries.dealt_out(spark.range(700), spark.range(700), "id").explain()
+    assert "REBALANCE" not in capsys.readouterr().out
+    dealt = deliveries.dealt_out(spark.range(1000), spark.range(1000), "id")
+    dealt.explain()
+    assert "REBALANCE" in capsys.readouterr().out
+    assert sorted(row.id for row in dealt.collect()) == list(range(1000))
+
+
+def test_quantiles_of_a_long_history_equal_those_of_a_short_one(spark, monkeypatch, capsys):
+    history = spark.range(4000).selectExpr(
+        "id div 100 as raceId", "id % 4 as driverId", "int(id % 100 div 4) as lap", "1 as position",
+        "int(80000 + id * 7919 % 1000) as milliseconds", "'1:20.000' as time", f"'{D1}' as file_date")
+    short = laps.lap_time_quantiles(history).collect()
+    monkeypatch.setattr(deliveries, "MOST_ROWS_PER_TASK", 10)
+    long = laps.lap_time_quantiles(history)
+    long.explain()
+    assert "REBALANCE" in capsys.readouterr().out
+    assert len(short) == 40 and sorted(long.collect()) == sorted(short)
+
+
 def test_only_leading_laps_are_dealt_out_for_laps_led(spark, monkeypatch):
     dealt = []
     monkeypatch.setattr(laps, "dealt_out", lambda rows, *_: dealt.append(rows.count()) or rows)
