@@ -48,6 +48,20 @@ def test_quantiles_of_a_long_history_equal_those_of_a_short_one(spark, monkeypat
     assert len(short) == 40 and sorted(long.collect()) == sorted(short)
 
 
+def test_consistency_of_a_long_history_equals_that_of_a_short_one(spark, monkeypatch, capsys):
+    history = spark.range(4000).selectExpr(
+        "id div 100 as raceId", "id % 4 as driverId", "int(id % 100 div 4) as lap",
+        "int(80000 + id % 100 div 4 % 2) as milliseconds", f"'{D1}' as file_date")
+    stops = spark.createDataFrame([(0, 1, 24, 20_000, D1)], "raceId long, driverId long, lap int, milliseconds int, file_date string")
+    monkeypatch.setattr(deliveries, "MOST_ROWS_PER_TASK", 10)
+    spread = stints.lap_time_consistency(history, stops)
+    spread.explain()
+    assert "REBALANCE" in capsys.readouterr().out
+    found = {(row.race_id, row.driver_id): (row.laps, round(row.stddev_ms, 6)) for row in spread.collect()}
+    # 13 even and 12 odd laps; the car that stops on lap 24 has 12 of each left.
+    assert found == {(race, driver): (25, 0.509902) for race in range(40) for driver in range(4)} | {(0, 1): (24, 0.510754)}
+
+
 def test_only_leading_laps_are_dealt_out_for_laps_led(spark, monkeypatch):
     dealt = []
     monkeypatch.setattr(laps, "dealt_out", lambda rows, *_: dealt.append(rows.count()) or rows)
