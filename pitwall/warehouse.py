@@ -155,17 +155,27 @@ class Warehouse:
 
     def _latest(self, layer: str, name: str, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows, merged, again = chosen(self.spark.table(self.table(layer, name))), self._merged(layer, name), None
+        if merged is not None and not self._folders(self.table(layer, name)):
+            # Merged rows hold one delivery of each race, so alone they are all current.
+            return chosen(merged).select(*BY_DELIVERY[layer, name])
         if merged is not None:
             # A delivery that lies in its own folder was loaded again after it was merged.
             again = "__again"
             rows = rows.withColumn(again, F.lit(1)).unionByName(chosen(merged).withColumn(again, F.lit(0)))
         return latest_per_key(rows, ["race_id"], then=again).select(*BY_DELIVERY[layer, name])
 
+    def _folders(self, table: str) -> list[str]:
+        """Deliveries or generations that have a folder in ``table``; no file is read."""
+        return [row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+    def _drop_folder(self, table: str, column: str, value: object) -> None:
+        """Remove a folder's rows and files, and only then its entry among the table's folders."""
+        drop_partition(self.spark, table, column, value)
+        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{value}')")
+
     def _generations(self, layer: str, name: str) -> list[int]:
         table = self.table(layer, f"{name}_merged")
-        if not self.spark.catalog.tableExists(table):
-            return []
-        return sorted(int(row[0].split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect())
+        return sorted(map(int, self._folders(table))) if self.spark.catalog.tableExists(table) else []
 
     def _merged(self, layer: str, name: str) -> DataFrame | None:
         """Rows of many deliveries kept together, or None if there never were any."""
@@ -181,9 +191,9 @@ class Warehouse:
         following = generations[-1] + 1 if generations else 1
         replace_partitions(rows.withColumn("generation", F.lit(following)), table, "generation", FILE_ORDER.get(name), as_read)
         for generation in generations:
-            drop_partition(self.spark, table, "generation", generation)
+            self._drop_folder(table, "generation", generation)
         for file_date in deliveries:
-            drop_partition(self.spark, self.table(layer, name), "file_date", file_date)
+            self._drop_folder(self.table(layer, name), "file_date", file_date)
 
     def compact(self, layer: str, name: str) -> None:
         """Drop superseded rows and merge the rest into few files; readers see no change.
@@ -194,10 +204,10 @@ class Warehouse:
         again finishes the work.
         """
         if (layer, name) in BY_DELIVERY and self.exists(layer, name):
-            stored = self.spark.table(self.table(layer, name)).select("file_date").distinct().collect()  # one per delivery
+            stored = self._folders(self.table(layer, name))
             if stored:
                 as_read = name not in FILE_ORDER and self.stored_rows(layer, name) > ROWS_TO_SHUFFLE
-                self._store_merged(layer, name, self.read(layer, name), [row.file_date for row in stored], as_read)
+                self._store_merged(layer, name, self.read(layer, name), stored, as_read)
 
     def restate(self, layer: str, name: str, races: DataFrame, rows: DataFrame, deliveries: Iterable[str]) -> None:
         """Give ``races`` the rows in ``rows``, and drop the folders of ``deliveries``.

@@ -26,6 +26,15 @@ def golden_feeds(spark, tmp_path_factory):
     return FeedTables(spark, write_landed(tables, str(tmp_path_factory.mktemp("golden-maintenance"))))
 
 
+@pytest.fixture(scope="module")
+def odd_feeds(spark, golden_feeds, tmp_path_factory):
+    """Also holds results without a race and results that come twice."""
+    results = golden_feeds.raw("results")
+    odd = results.where("resultId in (1, 2)").withColumn("raceId", F.when(F.col("resultId") == 2, F.col("raceId")))
+    tables = golden_tables(spark) | {"results": results.unionByName(odd).unionByName(odd)}
+    return FeedTables(spark, write_landed(tables, str(tmp_path_factory.mktemp("odd-maintenance"))))
+
+
 def filled(spark, feeds):
     warehouse = Warehouse.fresh(spark, "test-maintenance")
     refresh.backfill(warehouse, feeds, feeds.deliveries()[-1], "test")
@@ -104,6 +113,20 @@ def test_compaction_keeps_what_readers_see(spark, sf0001, monkeypatch):
     assert rows_of(reopened) == seen
 
 
+def test_compacted_tables_are_read_without_looking_for_superseded_rows(spark, odd_feeds):
+    warehouse = filled(spark, odd_feeds)
+    before = rows_of(warehouse, audit=True)
+    plan = lambda: warehouse.read("processed", "results")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan()
+    maintenance.compact_tables(warehouse)
+    assert "Join" not in plan() and "Aggregate" not in plan()
+    assert rows_of(warehouse, audit=True) == before
+    seen = rows_of(warehouse)
+    ingest.load_feed(warehouse, "results", odd_feeds.raw("results", D3), D3, "test")
+    assert "Join" in plan()
+    assert rows_of(warehouse) == seen
+
+
 def test_large_tables_are_merged_by_the_tasks_that_read_them(spark, golden_feeds, monkeypatch):
     warehouse = filled(spark, golden_feeds)
     before = rows_of(warehouse, audit=True)
