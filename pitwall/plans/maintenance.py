Uncover stored rows instead of rebuilding them in withdraw_delivery

Symptom: Taking back one delivery read the whole history of results, pit stops, laps and qualifying again and wrote the races it had brought anew.
Evidence: On the sf0.1 tables the job read 11,459,550 rows in 217 stages; 3,106,034 of these rows were laps read again to restore a few races.
Fix: Superseded rows stay in their deliveries' folders until a compaction, so dropping the folder of the withdrawn delivery uncovers them. They keep their own load time and source label. Only if the delivery was merged in a compaction are its races still rebuilt from the feeds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1659 -> 1602 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.95 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6324 -> 5248 s, shuffle 14.48 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 12.24 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1734 -> 1375 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.95 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -98,7 +98,7 @@ def withdraw_delivery(wh: Warehouse, feeds: FeedTables, file_date: str, data_sou
         else:
             races = _races_of(feeds, name, [file_date])
             rows = latest_per_key(semi_join_null_safe(history, races, ["race_id"]), ["race_id"])
-            wh.restate("processed", name, races, rows, [file_date])
+            wh.restate("processed", name, races, rows, [file_date], as_delivered=True)
     _restate_presentation(wh, feeds, remaining, file_date, loaded_at)
     return wh.read("presentation", "race_results")
 

@@ -209,12 +209,20 @@ class Warehouse:
                 as_read = name not in FILE_ORDER and self.stored_rows(layer, name) > ROWS_TO_SHUFFLE
                 self._store_merged(layer, name, self.read(layer, name), stored, as_read)
 
-    def restate(self, layer: str, name: str, races: DataFrame, rows: DataFrame, deliveries: Iterable[str]) -> None:
+    def restate(self, layer: str, name: str, races: DataFrame, rows: DataFrame, deliveries: list[str],
+                as_delivered: bool = False) -> None:
         """Give ``races`` the rows in ``rows``, and drop the folders of ``deliveries``.
 
-        ``races`` must hold the ``race_id`` of everything those deliveries brought.
+        ``races`` must hold the ``race_id`` of everything those deliveries brought. With
+        ``as_delivered``, ``rows`` are the latest that other stored deliveries brought. Such
+        rows stay in their folders until a compaction, so unless rows of ``deliveries`` have
+        been merged, dropping their folders uncovers them and nothing is read or written.
         """
         merged = self._merged(layer, name)
+        if as_delivered and (merged is None or not merged.where(F.col("file_date").isin(deliveries)).head(1)):
+            for file_date in deliveries:
+                self._drop_folder(self.table(layer, name), "file_date", file_date)
+            return
         if merged is not None:
             rows = rows.unionByName(semi_join_null_safe(merged, races, ["race_id"], keep=False))
         self._store_merged(layer, name, rows, deliveries)

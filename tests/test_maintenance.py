@@ -62,6 +62,13 @@ def test_deliveries_taken_back_and_processed_late_leave_no_trace(spark, golden_f
         assert rows_of(warehouse) == clean[missing], (change, delivery)
 
 
+def test_withdrawal_uncovers_rows_that_are_still_stored(spark, odd_feeds):
+    warehouse = filled(spark, odd_feeds)
+    maintenance.withdraw_delivery(warehouse, odd_feeds, D3, "test")
+    assert not warehouse.exists("processed", "results_merged")  # nothing was written anew
+    assert rows_of(warehouse) == rows_of(filled(spark, odd_feeds.without(D3)))
+
+
 def stop(*_):
     raise InterruptedError
 
